@@ -131,3 +131,11 @@ FROM (
   FROM invoice_lines
 ) AS raw_lines
 """
+
+
+def with_ctes(*ctes: str) -> str:
+    """``WITH`` clause of named reference-SQL fragments (``name AS (...)``)."""
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+CLEAN_CTE = f"clean AS ({CLEAN_TRANSACTIONS_SQL})"

@@ -52,3 +52,43 @@ def churn_risk_products(alerts: DataFrame, product_sales: DataFrame) -> DataFram
     return (alerts.join(product_sales, "Description", "left")
             .select("Description", "avg_rating", "total_sales")
             .orderBy(F.desc_nulls_last("total_sales")))
+
+
+
+# Reference SQL (DuckDB) for the rating-and-sales figures.
+def _insights_sql(select: str) -> str:
+    from giftmart.functions.cleaning import CLEAN_CTE, with_ctes
+    from giftmart.operators.marts import JOINED_CTE, JOINED_IN_RANGE_CTE, RATING_MART_CTE
+    from giftmart.operators.sales import LINES_IN_RANGE_CTE, PRODUCT_SALES_CTE, VALUED_CTE
+    return with_ctes(CLEAN_CTE, JOINED_CTE, JOINED_IN_RANGE_CTE, RATING_MART_CTE,
+                     VALUED_CTE, LINES_IN_RANGE_CTE, PRODUCT_SALES_CTE) + select
+
+
+REVIEW_SALES_CORRELATION_SQL = _insights_sql("""
+SELECT count(*) AS n_products,
+       covar_samp(a, b) / NULLIF(stddev_samp(a) * stddev_samp(b), 0) AS correlation
+FROM (
+  SELECT CAST(c.review_count AS DOUBLE) AS a, s.total_sales AS b
+  FROM (SELECT Description, count(rating) AS review_count FROM joined_in_range
+        GROUP BY Description HAVING count(rating) > 0) AS c
+  JOIN product_sales s ON c.Description = s.Description
+  WHERE s.total_sales IS NOT NULL
+) AS pairs
+""")
+
+LOW_RATING_ALERT_SQL = _insights_sql("""
+SELECT * FROM rating_mart WHERE avg_rating < 3.5
+""")
+
+SENTIMENT_VS_SALES_SQL = _insights_sql("""
+SELECT m.rating_category, count(*) AS n_products, sum(s.total_sales) AS total_sales
+FROM rating_mart m JOIN product_sales s ON m.Description = s.Description
+GROUP BY m.rating_category
+""")
+
+CHURN_RISK_PRODUCTS_SQL = _insights_sql("""
+SELECT m.Description, m.avg_rating, s.total_sales
+FROM rating_mart m LEFT JOIN product_sales s ON m.Description = s.Description
+WHERE m.avg_rating < 3.5
+ORDER BY s.total_sales DESC NULLS LAST
+""")

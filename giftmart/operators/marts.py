@@ -143,66 +143,69 @@ def marts_from_grain(grain: DataFrame, min_ratings: int = MIN_RATINGS,
     }
 
 
+
 # Reference SQL (DuckDB) for the marts, over views ``invoice_lines`` and ``product_reviews``.
-def _joined_sql(start: str = DEFAULT_START, end: str = DEFAULT_END) -> str:
-    from giftmart.functions.cleaning import CLEAN_TRANSACTIONS_SQL
-    return f"""
-WITH clean AS ({CLEAN_TRANSACTIONS_SQL}),
-joined AS (
+JOINED_CTE = """joined AS (
   SELECT c.*, r.* FROM clean c JOIN product_reviews r ON c.CustomerID = CAST(r.user_id AS VARCHAR)
-),
-in_range AS (
-  SELECT * FROM joined WHERE InvoiceDate BETWEEN DATE '{start}' AND DATE '{end}'
-)
-"""
+)"""
+JOINED_IN_RANGE_CTE = f"""joined_in_range AS (
+  SELECT * FROM joined WHERE InvoiceDate BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'
+)"""
+# Half-up rounding of the mean to two places, exact for ratings in steps of 0.5.
+RATING_MART_CTE = """rating_mart AS (
+  SELECT Description, avg_rating, review_count,
+         CASE WHEN avg_rating >= 4.5 THEN 'Good' ELSE 'Bad' END AS rating_category
+  FROM (
+    SELECT Description,
+           CAST(floor((200 * sum(rating) + count(rating)) / (2 * count(rating))) AS DOUBLE) / 100.0
+             AS avg_rating,
+           CAST(count(rating) AS BIGINT) AS review_count
+    FROM joined_in_range GROUP BY Description HAVING count(rating) >= 5
+  ) AS rated
+)"""
 
 
-QUANTITY_BY_COUNTRY_SQL = _joined_sql() + """
+def _marts_sql(select: str) -> str:
+    from giftmart.functions.cleaning import CLEAN_CTE, with_ctes
+    return with_ctes(CLEAN_CTE, JOINED_CTE, JOINED_IN_RANGE_CTE, RATING_MART_CTE) + select
+
+
+QUANTITY_BY_COUNTRY_SQL = _marts_sql("""
 SELECT Country, CAST(sum(Quantity) AS BIGINT) AS total_quantity
-FROM in_range GROUP BY Country ORDER BY total_quantity DESC
-"""
+FROM joined_in_range GROUP BY Country ORDER BY total_quantity DESC
+""")
 
-QUANTITY_BY_DATE_SQL = _joined_sql() + """
+QUANTITY_BY_DATE_SQL = _marts_sql("""
 SELECT strftime(InvoiceDate, '%Y-%m-%d') AS date, CAST(sum(Quantity) AS BIGINT) AS total_quantity
-FROM in_range GROUP BY 1 ORDER BY date
-"""
+FROM joined_in_range GROUP BY 1 ORDER BY date
+""")
 
-QUANTITY_BY_WEEKDAY_SQL = _joined_sql() + """
+QUANTITY_BY_WEEKDAY_SQL = _marts_sql("""
 SELECT dayname(InvoiceDate) AS day_of_week, CAST(sum(Quantity) AS BIGINT) AS total_quantity
-FROM in_range GROUP BY 1 ORDER BY total_quantity DESC
-"""
+FROM joined_in_range GROUP BY 1 ORDER BY total_quantity DESC
+""")
 
-QUANTITY_BY_MONTH_SQL = _joined_sql() + """
+QUANTITY_BY_MONTH_SQL = _marts_sql("""
 SELECT strftime(InvoiceDate, '%Y-%m') AS month, CAST(sum(Quantity) AS BIGINT) AS total_quantity
-FROM in_range GROUP BY 1 ORDER BY month
-"""
+FROM joined_in_range GROUP BY 1 ORDER BY month
+""")
 
-# Half-up rounding of the mean to two places, exact for ratings in steps of 0.5.
-RATING_BY_PRODUCT_SQL = _joined_sql() + """
-, rated AS (
-  SELECT Description,
-         CAST(floor((200 * sum(rating) + count(rating)) / (2 * count(rating))) AS DOUBLE) / 100.0
-           AS avg_rating,
-         CAST(count(rating) AS BIGINT) AS review_count
-  FROM in_range GROUP BY Description HAVING count(rating) >= 5
-)
-SELECT Description, avg_rating, review_count,
-       CASE WHEN avg_rating >= 4.5 THEN 'Good' ELSE 'Bad' END AS rating_category
-FROM rated ORDER BY avg_rating DESC
-"""
+RATING_BY_PRODUCT_SQL = _marts_sql("""
+SELECT * FROM rating_mart ORDER BY avg_rating DESC
+""")
 
-REFRESH_MARTS_SQL = _joined_sql() + """
-, rated AS (
-  SELECT Description FROM in_range GROUP BY Description HAVING count(rating) >= 5
-)
-SELECT 'quantity_by_country' AS mart, count(DISTINCT Country) + max(CASE WHEN Country IS NULL THEN 1 ELSE 0 END) AS n_rows,
-       CAST(sum(Quantity) AS BIGINT) AS total_quantity FROM in_range
+REFRESH_MARTS_SQL = _marts_sql("""
+SELECT 'quantity_by_country' AS mart,
+       count(DISTINCT Country) + max(CASE WHEN Country IS NULL THEN 1 ELSE 0 END) AS n_rows,
+       CAST(sum(Quantity) AS BIGINT) AS total_quantity FROM joined_in_range
 UNION ALL
-SELECT 'quantity_by_date', count(DISTINCT InvoiceDate), CAST(sum(Quantity) AS BIGINT) FROM in_range
+SELECT 'quantity_by_date', count(DISTINCT InvoiceDate), CAST(sum(Quantity) AS BIGINT) FROM joined_in_range
 UNION ALL
-SELECT 'quantity_by_weekday', count(DISTINCT dayname(InvoiceDate)), CAST(sum(Quantity) AS BIGINT) FROM in_range
+SELECT 'quantity_by_weekday', count(DISTINCT dayname(InvoiceDate)), CAST(sum(Quantity) AS BIGINT)
+FROM joined_in_range
 UNION ALL
-SELECT 'quantity_by_month', count(DISTINCT strftime(InvoiceDate, '%Y-%m')), CAST(sum(Quantity) AS BIGINT) FROM in_range
+SELECT 'quantity_by_month', count(DISTINCT strftime(InvoiceDate, '%Y-%m')), CAST(sum(Quantity) AS BIGINT)
+FROM joined_in_range
 UNION ALL
-SELECT 'rating_by_product', (SELECT count(*) FROM rated), CAST(NULL AS BIGINT)
-"""
+SELECT 'rating_by_product', (SELECT count(*) FROM rating_mart), CAST(NULL AS BIGINT)
+""")

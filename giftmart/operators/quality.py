@@ -167,3 +167,136 @@ def late_message_report(records: DataFrame) -> DataFrame:
                           .alias("lateness_days"))
             .agg(F.count(F.lit(1)).alias("n_messages"))
             .orderBy("lateness_days"))
+
+
+# Reference SQL (DuckDB) for the quality checks.
+_DECIMAL_RE = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_NUMBER_TEXT = (r"regexp_replace(regexp_replace(regexp_replace({c}, '^\s+|\s+$', '', 'g'), "
+                r"'(\d)_(\d)', '\1\2', 'g'), '(\d)_(\d)', '\1\2', 'g')")
+READ_FLAGS_CTE = rf"""texts AS (
+  SELECT *, {_NUMBER_TEXT.format(c='Quantity')} AS qt, {_NUMBER_TEXT.format(c='UnitPrice')} AS pt,
+         CAST(try_strptime(NULLIF(regexp_extract(InvoiceDate,
+              '^\s*(\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{1,2}}:\d{{2}})', 1), ''), '%m/%d/%Y %H:%M') AS DATE) AS d
+  FROM invoice_lines
+), flags AS (
+  SELECT *,
+         NOT coalesce(regexp_full_match(qt, '{_DECIMAL_RE}')
+                      AND TRY_CAST(qt AS DOUBLE) > -2147483649
+                      AND TRY_CAST(qt AS DOUBLE) < 2147483648, FALSE) AS bad_q,
+         NOT coalesce(regexp_full_match(pt, '{_DECIMAL_RE}')
+                      OR regexp_full_match(lower(pt), '[+-]?nan|[+-]?(inf|infinity)'), FALSE) AS bad_p,
+         d IS NULL AS bad_d
+  FROM texts
+)"""
+
+QUARANTINE_BAD_TRANSACTIONS_SQL = f"""
+WITH {READ_FLAGS_CTE}
+SELECT InvoiceNo, StockCode, 'Quantity' AS field, Quantity AS raw FROM flags WHERE bad_q
+UNION ALL SELECT InvoiceNo, StockCode, 'UnitPrice', UnitPrice FROM flags WHERE bad_p
+UNION ALL SELECT InvoiceNo, StockCode, 'InvoiceDate', InvoiceDate FROM flags WHERE bad_d
+"""
+
+
+def _quality_column_sql(name: str, flag: str) -> str:
+    return f"""SELECT '{name}' AS column_name, count(*) AS n_rows,
+       count(*) - count({name}) AS n_null,
+       count(CASE WHEN regexp_full_match({name}, '\\s*') THEN 1 END) AS n_blank,
+       count(CASE WHEN {name} IS NOT NULL AND NOT regexp_full_match({name}, '\\s*') AND {flag}
+             THEN 1 END) AS n_unreadable,
+       count(DISTINCT {name}) AS n_distinct
+FROM flags"""
+
+
+TRANSACTION_QUALITY_REPORT_SQL = f"WITH {READ_FLAGS_CTE}\n" + "\nUNION ALL\n".join(
+    _quality_column_sql(name, {"Quantity": "bad_q", "UnitPrice": "bad_p",
+                               "InvoiceDate": "bad_d"}.get(name, "FALSE"))
+    for name in TRANSACTION_FIELDS)
+
+DEDUPE_TRANSACTIONS_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       count(*) AS copies
+FROM invoice_lines GROUP BY ALL
+"""
+
+DEDUPE_TOPIC_MESSAGES_SQL = """
+SELECT partition, "offset", decode(value) AS value, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY timestamp, partition, "offset") AS rn,
+         count(*) OVER (PARTITION BY value) AS copies
+  FROM topic_records WHERE topic = 'shop.transactions' AND value IS NOT NULL
+) AS ranked WHERE rn = 1
+"""
+
+_FIELD_SQL = ", ".join(
+    f"json_extract_string(jo, '$.{f}') AS {f}" for f in TRANSACTION_FIELDS)
+DECODED_MESSAGES_CTE = f"""decoded AS (
+  SELECT partition, "offset", timestamp, {_FIELD_SQL}
+  FROM (SELECT *, CASE WHEN json_valid(j) AND json_type(CASE WHEN json_valid(j) THEN j END) = 'OBJECT'
+                         THEN j END AS jo
+        FROM (SELECT *, decode(value) AS j FROM topic_records
+              WHERE topic = 'shop.transactions') AS t) AS m
+)"""
+
+DECODE_TRANSACTION_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT partition, "offset", {", ".join(TRANSACTION_FIELDS)} FROM decoded
+"""
+
+LATE_MESSAGE_REPORT_SQL = rf"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT CAST(date_diff('day', d, CAST(timestamp AS DATE)) AS INTEGER) AS lateness_days,
+       count(*) AS n_messages
+FROM (SELECT timestamp, CAST(try_strptime(NULLIF(regexp_extract(InvoiceDate,
+             '^\s*(\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{1,2}}:\d{{2}})', 1), ''), '%m/%d/%Y %H:%M') AS DATE) AS d
+      FROM decoded) AS dated
+WHERE d IS NOT NULL GROUP BY 1 ORDER BY lateness_days
+"""
+
+_REVIEW_KEYS_CTE = """review_keys AS (
+  SELECT CAST(user_id AS VARCHAR) AS k, count(*) AS n_reviews
+  FROM product_reviews WHERE user_id IS NOT NULL GROUP BY 1
+)"""
+
+CUSTOMER_KEY_ANOMALIES_SQL = rf"""
+WITH {_REVIEW_KEYS_CTE}, ids AS (
+  SELECT CustomerID, count(*) AS n_lines FROM invoice_lines WHERE CustomerID IS NOT NULL GROUP BY 1
+)
+SELECT CustomerID, normalized, n_lines, n_reviews FROM (
+  SELECT *, regexp_replace(regexp_replace(CustomerID, '^\s+|\s+$', '', 'g'), '\.0$', '') AS normalized
+  FROM ids WHERE CustomerID NOT IN (SELECT k FROM review_keys)
+) AS i JOIN review_keys r ON r.k = i.normalized
+"""
+
+PRODUCT_DESCRIPTION_VARIANTS_SQL = r"""
+SELECT StockCode, count(*) AS n_variants, list_sort(list(Description)) AS variants,
+       count(DISTINCT upper(regexp_replace(regexp_replace(Description, '^\s+|\s+$', '', 'g'),
+                                           ' +', ' ', 'g'))) = 1 AS same_folded
+FROM (SELECT DISTINCT StockCode, Description FROM invoice_lines
+      WHERE StockCode IS NOT NULL AND Description IS NOT NULL) AS pairs
+GROUP BY StockCode HAVING count(*) >= 2
+"""
+
+
+def _coverage_sql() -> str:
+    from giftmart.functions.cleaning import CLEAN_CTE
+    from giftmart.operators.sales import KNOWN_CUSTOMER_SQL
+    return f"""
+WITH {CLEAN_CTE}, {_REVIEW_KEYS_CTE}
+SELECT Country, count(*) AS n_customers, count(r.k) AS n_reviewing,
+       count(r.k) / count(*) AS coverage
+FROM (SELECT DISTINCT Country, CustomerID FROM clean WHERE {KNOWN_CUSTOMER_SQL}) AS b
+LEFT JOIN review_keys r ON r.k = b.CustomerID
+GROUP BY Country
+"""
+
+
+REVIEW_COVERAGE_BY_COUNTRY_SQL = _coverage_sql()
+
+JOIN_FANOUT_BY_CUSTOMER_SQL = f"""
+WITH {_REVIEW_KEYS_CTE}, fan AS (
+  SELECT l.CustomerID, l.n_lines, r.n_reviews, l.n_lines * r.n_reviews AS joined_rows
+  FROM (SELECT CustomerID, count(*) AS n_lines FROM invoice_lines
+        WHERE CustomerID IS NOT NULL GROUP BY 1) AS l
+  JOIN review_keys r ON l.CustomerID = r.k
+)
+SELECT *, joined_rows / (SELECT sum(joined_rows) FROM fan) AS share FROM fan
+"""

@@ -220,3 +220,125 @@ def approx_quantity_quantiles_by_country(lines: DataFrame, start: str = DEFAULT_
 def line_values(lines: DataFrame) -> DataFrame:
     """Lines with their exact value column ``line_value`` (decimal)."""
     return lines.withColumn("line_value", line_value())
+
+
+
+# Reference SQL (DuckDB) for the sales analytics, over the raw ``invoice_lines`` view.
+VALUED_CTE = """valued AS (
+  SELECT *, Quantity * TRY_CAST(UnitPrice AS DECIMAL(18, 4)) AS line_value FROM clean
+)"""
+LINES_IN_RANGE_CTE = f"""lines_in_range AS (
+  SELECT * FROM valued WHERE InvoiceDate BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'
+)"""
+PRODUCT_SALES_CTE = """product_sales AS (
+  SELECT Description, CAST(sum(line_value) AS DOUBLE) AS total_sales
+  FROM lines_in_range GROUP BY Description
+)"""
+KNOWN_CUSTOMER_SQL = (
+    "CustomerID IS NOT NULL AND regexp_replace(CustomerID, '^\\s+|\\s+$', '', 'g') <> ''")
+
+
+def _sales_sql(select: str) -> str:
+    from giftmart.functions.cleaning import CLEAN_CTE, with_ctes
+    return with_ctes(CLEAN_CTE, VALUED_CTE, LINES_IN_RANGE_CTE, PRODUCT_SALES_CTE) + select
+
+
+TOP_PRODUCTS_BY_SALES_SQL = _sales_sql("""
+SELECT Description, total_sales FROM product_sales
+ORDER BY total_sales DESC NULLS LAST, Description ASC NULLS FIRST LIMIT 10
+""")
+
+SALES_BY_COUNTRY_SQL = _sales_sql("""
+SELECT Country, count(*) AS n_lines, count(DISTINCT InvoiceNo) AS n_invoices,
+       CAST(sum(Quantity) AS BIGINT) AS total_quantity, CAST(sum(line_value) AS DOUBLE) AS total_sales
+FROM lines_in_range GROUP BY Country
+""")
+
+REVENUE_BY_MONTH_SQL = _sales_sql(f"""
+SELECT strftime(InvoiceDate, '%Y-%m') AS month, CAST(sum(line_value) AS DOUBLE) AS total_sales,
+       CAST(sum(Quantity) AS BIGINT) AS total_quantity, count(DISTINCT InvoiceNo) AS n_invoices,
+       count(DISTINCT CASE WHEN {KNOWN_CUSTOMER_SQL} THEN CustomerID END) AS n_customers
+FROM lines_in_range GROUP BY 1 ORDER BY month
+""")
+
+TOP_PRODUCTS_PER_COUNTRY_SQL = _sales_sql("""
+SELECT Country, CAST(rank AS INTEGER) AS rank, StockCode, total_quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY Country ORDER BY total_quantity DESC, StockCode) AS rank
+  FROM (SELECT Country, StockCode, CAST(sum(Quantity) AS BIGINT) AS total_quantity
+        FROM lines_in_range WHERE StockCode IS NOT NULL GROUP BY Country, StockCode) AS totals
+) AS ranked WHERE rank <= 5
+""")
+
+INVOICE_SUMMARY_SQL = _sales_sql("""
+SELECT InvoiceNo, count(*) AS n_lines, CAST(sum(Quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(line_value) AS DOUBLE) AS total_sales, min(InvoiceDate) AS invoice_date,
+       starts_with(InvoiceNo, 'C') AS is_cancellation
+FROM valued WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo
+""")
+
+CUSTOMER_RFM_SQL = _sales_sql(f"""
+SELECT CustomerID,
+       CAST(date_diff('day', max(InvoiceDate), DATE '2012-01-01') AS INTEGER) AS recency_days,
+       count(DISTINCT InvoiceNo) AS frequency, CAST(sum(line_value) AS DOUBLE) AS monetary
+FROM lines_in_range WHERE NOT starts_with(InvoiceNo, 'C') AND {KNOWN_CUSTOMER_SQL}
+GROUP BY CustomerID
+""")
+
+TOP_CUSTOMERS_BY_SALES_SQL = _sales_sql(f"""
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, CustomerID) AS INTEGER) AS rank,
+       CustomerID, total_sales, n_invoices
+FROM (SELECT CustomerID, CAST(sum(line_value) AS DOUBLE) AS total_sales,
+             count(DISTINCT InvoiceNo) AS n_invoices
+      FROM lines_in_range WHERE {KNOWN_CUSTOMER_SQL} GROUP BY CustomerID) AS totals
+ORDER BY rank LIMIT 20
+""")
+
+CANCELLATION_RATE_BY_PRODUCT_SQL = _sales_sql("""
+SELECT StockCode, CAST(coalesce(sold, 0) AS BIGINT) AS sold_units,
+       CAST(coalesce(cancelled, 0) AS BIGINT) AS cancelled_units,
+       CASE WHEN coalesce(sold, 0) <> 0 THEN coalesce(cancelled, 0) / sold END AS cancel_rate
+FROM (SELECT StockCode,
+             sum(CASE WHEN NOT starts_with(InvoiceNo, 'C') AND Quantity > 0 THEN Quantity END) AS sold,
+             sum(CASE WHEN starts_with(InvoiceNo, 'C') AND Quantity < 0 THEN -Quantity END) AS cancelled
+      FROM lines_in_range WHERE StockCode IS NOT NULL GROUP BY StockCode) AS per_code
+WHERE sold IS NOT NULL OR cancelled IS NOT NULL
+""")
+
+QUANTITY_ROLLUP_COUNTRY_MONTH_SQL = _sales_sql("""
+SELECT CAST(CASE grouping(Country, month) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       Country, month, CAST(sum(Quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(line_value) AS DOUBLE) AS total_sales
+FROM (SELECT *, strftime(InvoiceDate, '%Y-%m') AS month FROM lines_in_range) AS m
+GROUP BY ROLLUP (Country, month)
+""")
+
+DAILY_SALES_ROLLING_SQL = _sales_sql("""
+, daily AS (
+  SELECT InvoiceDate AS day, count(*) AS n_lines, CAST(sum(line_value) AS DOUBLE) AS daily_sales
+  FROM lines_in_range GROUP BY InvoiceDate
+), calendar AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily
+), filled AS (
+  SELECT c.day, coalesce(d.n_lines, 0) AS n_lines, coalesce(d.daily_sales, 0.0) AS daily_sales
+  FROM calendar c LEFT JOIN daily d USING (day)
+)
+SELECT day, n_lines, daily_sales,
+       sum(daily_sales) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_sales
+FROM filled ORDER BY day
+""")
+
+COHORT_RETENTION_SQL = _sales_sql(f"""
+SELECT strftime(f.c, '%Y-%m') AS cohort,
+       CAST((year(b.m) - year(f.c)) * 12 + month(b.m) - month(f.c) AS INTEGER) AS month_offset,
+       count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM (SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate) AS m
+      FROM lines_in_range WHERE NOT starts_with(InvoiceNo, 'C') AND {KNOWN_CUSTOMER_SQL}) AS b
+JOIN (SELECT CustomerID, min(date_trunc('month', InvoiceDate)) AS c
+      FROM lines_in_range WHERE NOT starts_with(InvoiceNo, 'C') AND {KNOWN_CUSTOMER_SQL}
+      GROUP BY CustomerID) AS f USING (CustomerID)
+JOIN (SELECT c, count(*) AS cohort_size FROM (
+        SELECT CustomerID, min(date_trunc('month', InvoiceDate)) AS c
+        FROM lines_in_range WHERE NOT starts_with(InvoiceNo, 'C') AND {KNOWN_CUSTOMER_SQL}
+        GROUP BY CustomerID) AS f2 GROUP BY c) AS s ON s.c = f.c
+GROUP BY 1, 2
+""")
