@@ -93,7 +93,12 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     Text columns are copied unchanged; Quantity becomes int, UnitPrice double and
     InvoiceDate date.
     """
-    return raw.select(
+    return raw.select(*clean_columns())
+
+
+def clean_columns() -> list[Column]:
+    """The eight typed columns of a clean line, as expressions over the raw columns."""
+    return [
         F.col("InvoiceNo"),
         F.col("StockCode"),
         F.col("Description"),
@@ -102,7 +107,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         safe_double("UnitPrice").alias("UnitPrice"),
         F.col("CustomerID"),
         F.col("Country"),
-    )
+    ]
 
 
 # Reference SQL (DuckDB) stating the same reading rules over the raw ``invoice_lines``
@@ -139,3 +144,9 @@ def with_ctes(*ctes: str) -> str:
 
 
 CLEAN_CTE = f"clean AS ({CLEAN_TRANSACTIONS_SQL})"
+
+
+def parse_invoice_time(c) -> Column:
+    """Timestamp of a leading ``M/d/yyyy H:mm`` (event time of an invoice line), else NULL."""
+    head = F.regexp_extract(_col(c), _INVOICE_DATE_HEAD, 1)
+    return F.try_to_timestamp(head, F.lit(INVOICE_DATE_PATTERN))
