@@ -105,43 +105,88 @@ def rating_by_product(joined: DataFrame, start: str = DEFAULT_START, end: str =
     return finish_rating_mart(per_description, min_ratings, good)
 
 
-def mart_grain(joined: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """One pass over the in-range joined rows that every mart can be finished from.
+def mart_grain(joined: DataFrame, start: str = DEFAULT_START,
+               end: str = DEFAULT_END) -> tuple[DataFrame, DataFrame]:
+    """One pass over in-range joined rows giving the two parts every mart is finished from.
 
     A single aggregate with two grouping sets: (Country, InvoiceDate) with summed
     quantity, and (Description) with rating sum and count. Its size is bounded by
     countries x days plus descriptions, whatever the size of the joined table.
+    Returns (days, products).
     """
     rows = in_date_range(joined, start, end).select(
         "Country", "InvoiceDate", "Description", "Quantity",
         F.col("rating").cast("double").alias("rating"))
-    return (rows.groupingSets([["Country", "InvoiceDate"], ["Description"]],
-                              "Country", "InvoiceDate", "Description")
-            .agg(F.sum("Quantity").cast("bigint").alias("total_quantity"),
-                 F.sum("rating").alias("rating_sum"),
-                 F.count("rating").alias("review_count"),
-                 F.grouping_id().alias("grouping")))
-
-
-def marts_from_grain(grain: DataFrame, min_ratings: int = MIN_RATINGS,
-                     good: float = GOOD_RATING) -> dict[str, DataFrame]:
-    """The five marts finished from ``mart_grain``; equal to building each one on its own."""
+    grain = (rows.groupingSets([["Country", "InvoiceDate"], ["Description"]],
+                               "Country", "InvoiceDate", "Description")
+             .agg(F.sum("Quantity").cast("bigint").alias("total_quantity"),
+                  F.sum("rating").alias("rating_sum"),
+                  F.count("rating").alias("review_count"),
+                  F.grouping_id().alias("grouping")))
     days = grain.where(F.col("grouping") == 1).select("Country", "InvoiceDate", "total_quantity")
     products = grain.where(F.col("grouping") == 6).select("Description", "rating_sum", "review_count")
+    return days, products
+
 
-    def rollup(label: Column, name: str) -> DataFrame:
-        return days.groupBy(label.alias(name)).agg(
-            F.sum("total_quantity").cast("bigint").alias("total_quantity"))
+def customer_review_totals(reviews: DataFrame) -> DataFrame:
+    """Per matchable reviewer id: reviews, rating sum and rated reviews (one row per customer)."""
+    from giftmart.operators.enrich import review_key
+    return (reviews.select(review_key(reviews).alias("CustomerID"),
+                           F.col("rating").cast("double").alias("rating"))
+            .where(F.col("CustomerID").isNotNull())
+            .groupBy("CustomerID").agg(
+                F.count(F.lit(1)).alias("n_reviews"),
+                F.sum("rating").alias("customer_rating_sum"),
+                F.count("rating").alias("customer_rating_count")))
 
-    return {
-        "quantity_by_country": rollup(F.col("Country"), "Country").orderBy(F.desc("total_quantity")),
-        "quantity_by_date": rollup(day_text(F.col("InvoiceDate")), "date").orderBy("date"),
-        "quantity_by_weekday": rollup(weekday_name(F.col("InvoiceDate")), "day_of_week")
-        .orderBy(F.desc("total_quantity")),
-        "quantity_by_month": rollup(month_text(F.col("InvoiceDate")), "month").orderBy("month"),
-        "rating_by_product": finish_rating_mart(products, min_ratings, good),
-    }
 
+def fanout_days(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
+                end: str = DEFAULT_END) -> DataFrame:
+    """(Country, InvoiceDate, total_quantity) as the joined rows would give, without joining rows.
+
+    A line joined to its customer's ``n`` reviews adds ``n`` times its quantity, so
+    lines are summed per (customer, Country, day) first and weighted by ``n``.
+    Both join inputs hold at most one row per customer and group, so a hot
+    customer is a handful of rows, and no review text is read.
+    """
+    per_group = (in_date_range(lines, start, end).where(F.col("CustomerID").isNotNull())
+                 .groupBy("CustomerID", "Country", "InvoiceDate")
+                 .agg(F.sum("Quantity").alias("q")))
+    weighted = per_group.join(customer_review_totals(reviews), "CustomerID")
+    return weighted.groupBy("Country", "InvoiceDate").agg(
+        F.sum(F.col("q") * F.col("n_reviews")).cast("bigint").alias("total_quantity"))
+
+
+def fanout_products(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
+                    end: str = DEFAULT_END) -> DataFrame:
+    """(Description, rating_sum, review_count) as the joined rows would give, without joining rows."""
+    per_group = (in_date_range(lines, start, end).where(F.col("CustomerID").isNotNull())
+                 .groupBy("CustomerID", "Description").agg(F.count(F.lit(1)).alias("n_lines")))
+    weighted = per_group.join(customer_review_totals(reviews), "CustomerID")
+    return weighted.groupBy("Description").agg(
+        F.sum(F.col("n_lines") * F.col("customer_rating_sum")).alias("rating_sum"),
+        F.sum(F.col("n_lines") * F.col("customer_rating_count")).cast("bigint").alias("review_count"))
+
+
+def quantity_mart(days: DataFrame, name: str) -> DataFrame:
+    """One of the four quantity marts, rolled up from (Country, InvoiceDate, total_quantity)."""
+    label, key, descending = {
+        "quantity_by_country": (F.col("Country"), "Country", True),
+        "quantity_by_date": (day_text(F.col("InvoiceDate")), "date", False),
+        "quantity_by_weekday": (weekday_name(F.col("InvoiceDate")), "day_of_week", True),
+        "quantity_by_month": (month_text(F.col("InvoiceDate")), "month", False),
+    }[name]
+    out = days.groupBy(label.alias(key)).agg(
+        F.sum("total_quantity").cast("bigint").alias("total_quantity"))
+    return out.orderBy(F.desc("total_quantity") if descending else F.asc(key))
+
+
+def marts_from_parts(days: DataFrame, products: DataFrame, min_ratings: int = MIN_RATINGS,
+                     good: float = GOOD_RATING) -> dict[str, DataFrame]:
+    """The five marts finished from the (days, products) parts."""
+    out = {name: quantity_mart(days, name) for name in MART_NAMES if name != "rating_by_product"}
+    out["rating_by_product"] = finish_rating_mart(products, min_ratings, good)
+    return out
 
 
 # Reference SQL (DuckDB) for the marts, over views ``invoice_lines`` and ``product_reviews``.

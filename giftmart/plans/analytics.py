@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftmart import DEFAULT_END, DEFAULT_START
 from giftmart.operators import insights, quality, reviews as R, sales
-from giftmart.operators.marts import rating_by_product
-from giftmart.plans.common import clean_lines, joined_rows, static_reviews, target, write_and_reload
+from pyspark.sql import functions as F
+
+from giftmart.operators.marts import fanout_products, finish_rating_mart
+from giftmart.plans.common import clean_lines, static_reviews, target, write_and_reload
 from giftmart.sources.tables import (
     read_invoice_lines, read_product_reviews, read_review_feed, read_topic_records,
 )
@@ -81,8 +83,13 @@ def run_approx_quantity_quantiles_by_country(spark: SparkSession, data_dir: str)
 
 # Ratings joined to sales ------------------------------------------------------------
 
+def _rating_parts(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """Per description: rating sum and count over the in-range joined rows."""
+    return fanout_products(clean_lines(spark, data_dir), static_reviews(spark, data_dir), start, end)
+
+
 def _rating_mart(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
-    return rating_by_product(joined_rows(spark, data_dir), start, end)
+    return finish_rating_mart(_rating_parts(spark, data_dir, start, end))
 
 
 def _product_sales(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
@@ -91,7 +98,8 @@ def _product_sales(spark: SparkSession, data_dir: str, start: str, end: str) ->
 
 def run_review_sales_correlation(spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
                                  end: str = DEFAULT_END) -> DataFrame:
-    counts = insights.review_counts_by_description(joined_rows(spark, data_dir), start, end)
+    counts = (_rating_parts(spark, data_dir, start, end).where(F.col("review_count") > 0)
+              .select("Description", "review_count"))
     return insights.review_sales_correlation(counts, _product_sales(spark, data_dir, start, end))
 
 

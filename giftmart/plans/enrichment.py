@@ -45,10 +45,33 @@ def run_join_customer_reviews_left(spark: SparkSession, data_dir: str) -> DataFr
                                  how="left")
 
 
+def mart_parts(spark: SparkSession, data_dir: str, joined_path: str | None, start: str,
+               end: str, need: tuple[str, ...] = ("days", "products")) -> dict[str, DataFrame]:
+    """The (days, products) parts of the marts.
+
+    From a stored joined table: one pass over its in-range rows. From the sources:
+    the review-weighted pre-aggregates, equal to the joined rows' sums.
+    """
+    if joined_path:
+        days, products = M.mart_grain(joined_rows(spark, data_dir, joined_path), start, end)
+        return {"days": days, "products": products}
+    lines, reviews = clean_lines(spark, data_dir), static_reviews(spark, data_dir)
+    parts = {}
+    if "days" in need:
+        parts["days"] = M.fanout_days(lines, reviews, start, end)
+    if "products" in need:
+        parts["products"] = M.fanout_products(lines, reviews, start, end)
+    return parts
+
+
 def _mart_job(name: str, spark: SparkSession, data_dir: str, joined_path: str | None,
               out: str | None, start: str, end: str) -> DataFrame:
-    builder = getattr(M, name)
-    mart = builder(joined_rows(spark, data_dir, joined_path), start, end)
+    if name == "rating_by_product":
+        products = mart_parts(spark, data_dir, joined_path, start, end, ("products",))["products"]
+        mart = M.finish_rating_mart(products)
+    else:
+        mart = M.quantity_mart(mart_parts(spark, data_dir, joined_path, start, end, ("days",))["days"],
+                               name)
     return write_and_reload(spark, mart, target(spark, name, out), mart_order(name))
 
 
@@ -98,16 +121,16 @@ def mart_summary(name: str, mart: DataFrame) -> DataFrame:
                     total.alias("total_quantity"))
 
 
-def refresh_marts(spark: SparkSession, joined: DataFrame, out_dir: str,
-                  start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Rebuild all five marts under ``out_dir`` from one pass over the in-range joined rows.
+def refresh_marts(spark: SparkSession, days: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+    """Write all five marts under ``out_dir`` from their two parts, each part computed once.
 
-    The pass produces a small grain table (countries x days, plus descriptions),
-    checkpointed once; the five marts are finished from it.
+    Both parts are small (countries x days, and descriptions); they are
+    checkpointed so the five writes reuse them instead of re-reading the input.
     """
-    grain = M.mart_grain(joined, start, end).checkpoint(eager=True)
+    days = days.checkpoint(eager=True)
+    products = products.checkpoint(eager=True)
     summaries = []
-    for name, mart in M.marts_from_grain(grain).items():
+    for name, mart in M.marts_from_parts(days, products).items():
         written = write_and_reload(spark, mart, f"{out_dir}/{name}", mart_order(name))
         summaries.append(mart_summary(name, written))
     result = summaries[0]
@@ -120,5 +143,5 @@ def run_refresh_marts(spark: SparkSession, data_dir: str, joined_path: str | Non
                       out: str | None = None, start: str = DEFAULT_START,
                       end: str = DEFAULT_END) -> DataFrame:
     """Rebuild the five marts in one run and report rows and totals per mart."""
-    return refresh_marts(spark, joined_rows(spark, data_dir, joined_path),
-                         target(spark, "marts", out), start, end)
+    parts = mart_parts(spark, data_dir, joined_path, start, end)
+    return refresh_marts(spark, parts["days"], parts["products"], target(spark, "marts", out))

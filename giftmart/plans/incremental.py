@@ -65,14 +65,6 @@ def read_mart(spark: SparkSession, base: str, name: str, version: int | None = N
     return _read_version(spark, f"{base}/{name}", v).orderBy(*mart_order(name))
 
 
-def _quantity_parts(grain: DataFrame) -> DataFrame:
-    return grain.where(F.col("grouping") == 1).select("Country", "InvoiceDate", "total_quantity")
-
-
-def _state_part(grain: DataFrame) -> DataFrame:
-    return grain.where(F.col("grouping") == 6).select("Description", "rating_sum", "review_count")
-
-
 def _rollup(days: DataFrame, key: str, derive) -> DataFrame:
     return days.groupBy(derive().alias(key)).agg(
         F.sum("total_quantity").cast("bigint").alias("total_quantity"))
@@ -102,11 +94,11 @@ def summary(spark: SparkSession, base: str, version: int | None = None) -> DataF
 def build_marts(spark: SparkSession, joined: DataFrame, base: str, batch_id: str = "initial",
                 start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Create version 0 of the marts and the rating state from ``joined``."""
-    grain = M.mart_grain(joined, start, end).checkpoint(eager=True)
-    days = _quantity_parts(grain)
+    days, state = M.mart_grain(joined, start, end)
+    days = days.checkpoint(eager=True)
+    state = state.checkpoint(eager=True)
     for name, (key, derive) in QUANTITY_KEYS.items():
         _write_version(_rollup(days, key, derive), f"{base}/{name}", 0)
-    state = _state_part(grain)
     _write_version(state, f"{base}/{STATE}", 0)
     _write_version(M.finish_rating_mart(state), f"{base}/rating_by_product", 0)
     _record(spark, base, batch_id, 0)
@@ -123,15 +115,16 @@ def apply_joined_batch(spark: SparkSession, new_rows: DataFrame, base: str, batc
         return summary(spark, base)
     prev = ledger.agg(F.max("version")).first()[0]
     version = prev + 1
-    delta = M.mart_grain(new_rows, start, end).checkpoint(eager=True)
-    days = _quantity_parts(delta)
+    days, delta_state = M.mart_grain(new_rows, start, end)
+    days = days.checkpoint(eager=True)
+    delta_state = delta_state.checkpoint(eager=True)
     for name, (key, derive) in QUANTITY_KEYS.items():
         path = f"{base}/{name}"
         merged = _merge(_read_version(spark, path, prev), _rollup(days, key, derive), key,
                         ["total_quantity"])
         _write_version(merged.withColumn("total_quantity", F.col("total_quantity").cast("bigint")),
                        path, version)
-    state = _merge(_read_version(spark, f"{base}/{STATE}", prev), _state_part(delta), "Description",
+    state = _merge(_read_version(spark, f"{base}/{STATE}", prev), delta_state, "Description",
                    ["rating_sum", "review_count"])
     state = state.withColumn("review_count", F.col("review_count").cast("bigint"))
     _write_version(state, f"{base}/{STATE}", version)

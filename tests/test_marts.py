@@ -55,3 +55,25 @@ def test_marts_keep_schema_on_empty_range(spark, sf001):
     mart = marts.quantity_by_country(joined, "1990-01-01", "1990-12-31")
     assert mart.count() == 0
     assert [f.dataType.simpleString() for f in mart.schema] == ["string", "bigint"]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_weighted_parts_equal_joined_rows(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    joined = enrichment.joined_rows(spark, data)
+    days, products = marts.mart_grain(joined)
+    lines, reviews = enrichment.clean_lines(spark, data), enrichment.static_reviews(spark, data)
+    assert_same_multiset(spark_rows(marts.fanout_days(lines, reviews)), spark_rows(days))
+    assert_same_multiset(spark_rows(marts.fanout_products(lines, reviews)), spark_rows(products))
+
+
+def test_marts_from_stored_joined_table_equal_marts_from_sources(spark, sf01, tmp_path):
+    stored = str(tmp_path / "joined")
+    enrichment.run_enrich_transactions_batch(spark, sf01, out=stored)
+    from_table = spark_rows(enrichment.run_refresh_marts(spark, sf01, joined_path=stored,
+                                                         out=str(tmp_path / "a")))
+    from_sources = spark_rows(enrichment.run_refresh_marts(spark, sf01, out=str(tmp_path / "b")))
+    assert_same_multiset(from_table, from_sources)
+    for name in marts.MART_NAMES:
+        assert_same_multiset(spark_rows(spark.read.parquet(str(tmp_path / "a" / name))),
+                             spark_rows(spark.read.parquet(str(tmp_path / "b" / name))))
