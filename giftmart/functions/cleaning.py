@@ -33,10 +33,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space a lenient number reader ignores around a number.
+_SPACE_CHARS = " \t\n\u000b\f\r"
+
+
 def number_text(c) -> Column:
     """The text of a number as read: trimmed, digit-group underscores removed."""
-    trimmed = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    return F.regexp_replace(trimmed, _DIGIT_UNDERSCORE, "")
+    trimmed = F.trim(_col(c), F.lit(_SPACE_CHARS))
+    return F.when(trimmed.contains("_"), F.regexp_replace(trimmed, _DIGIT_UNDERSCORE, "")) \
+        .otherwise(trimmed)
 
 
 def read_number(c) -> Column:
@@ -91,9 +96,22 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     """Type raw invoice lines; one output row per input row, nothing dropped.
 
     Text columns are copied unchanged; Quantity becomes int, UnitPrice double and
-    InvoiceDate date.
+    InvoiceDate date. Numbers are read once into helper columns and then
+    narrowed, so no row evaluates a regular expression twice.
     """
-    return raw.select(*clean_columns())
+    read = raw.select(
+        "InvoiceNo", "StockCode", "Description", "InvoiceDate", "CustomerID", "Country",
+        read_number("Quantity").alias("_quantity"), read_number("UnitPrice").alias("_price"))
+    return read.select(
+        F.col("InvoiceNo"),
+        F.col("StockCode"),
+        F.col("Description"),
+        F.coalesce(_int_or_null(F.col("_quantity")), F.lit(0)).alias("Quantity"),
+        parse_invoice_date("InvoiceDate").alias("InvoiceDate"),
+        F.coalesce(F.col("_price"), F.lit(0.0)).alias("UnitPrice"),
+        F.col("CustomerID"),
+        F.col("Country"),
+    )
 
 
 def clean_columns() -> list[Column]:

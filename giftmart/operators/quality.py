@@ -38,29 +38,24 @@ def quarantine_bad_transactions(raw: DataFrame) -> DataFrame:
 def transaction_quality_report(raw: DataFrame) -> DataFrame:
     """Rows, nulls, blanks, unreadable values and distinct values per column.
 
-    Values are first counted per (column, value), which map-side combining keeps
-    small however skewed a value is; the per-column totals are then taken from
-    those counts.
+    Cells are first counted per (column, value), which map-side combining keeps
+    small however skewed a value is; readability is then tested once per
+    distinct value, and the per-column totals are taken from those counts.
     """
-    cells = F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("value"),
-            (READ_RULES[name](F.col(name)) if name in READ_RULES else F.lit(False))
-            .alias("unreadable"),
-        )
-        for name in TRANSACTION_FIELDS
-    ])
-    long = raw.select(F.explode(cells).alias("c")).select("c.*")
-    per_value = long.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.max("unreadable").alias("unreadable"))
+    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"))
+                      for name in TRANSACTION_FIELDS])
+    per_value = (raw.select(F.explode(cells).alias("c")).select("c.*")
+                 .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    unreadable = F.lit(False)
+    for name, rule in READ_RULES.items():
+        unreadable = F.when(F.col("column_name") == name, rule(F.col("value"))).otherwise(unreadable)
     is_null = F.col("value").isNull()
     is_blank = F.col("value").rlike(_BLANK)
     report = per_value.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_null"),
         F.sum(F.when(is_blank, F.col("n")).otherwise(0)).alias("n_blank"),
-        F.sum(F.when(~is_null & ~is_blank & F.col("unreadable"), F.col("n")).otherwise(0))
+        F.sum(F.when(~is_null & ~is_blank & unreadable, F.col("n")).otherwise(0))
         .alias("n_unreadable"),
         F.count("value").alias("n_distinct"),
     )

@@ -8,9 +8,9 @@ deterministic row hash, so a retried task recomputes the same salts) and its
 right rows are copied once per salt. A key hot only on the right is split on
 the right side and copied on the left. Cold keys join as usual.
 
-The hot-key lists are broadcast; their size is bounded by construction: a key
-is hot only when it holds at least ``hot_share`` of its side, so each list has
-at most ``1 / hot_share`` rows. Adaptive execution stays on as a second line
+The hot-key lists are broadcast; their size is bounded by construction: each
+is a top-k of at most ``max_hot_keys`` rows, and only keys with more rows than
+one split (``rows_per_split``) qualify. Adaptive execution stays on as a second line
 of defence, and Spark still picks a broadcast join when its size checks allow.
 """
 
@@ -28,18 +28,21 @@ _RSPLIT = "__right_split"
 _RMARK = "__right_present"
 
 
-def hot_keys(df: DataFrame, key: Column, hot_share: float, rows_per_split: int,
+def hot_keys(df: DataFrame, key: Column, rows_per_split: int, max_hot_keys: int,
              max_splits: int) -> DataFrame:
-    """Keys holding at least ``hot_share`` of the rows and more than one split's worth.
+    """The most frequent keys holding more than one split's worth of rows.
 
-    Returns (``__join_key``, ``splits``) with at most ``1 / hot_share`` rows.
+    Returns (``__join_key``, ``splits``), at most ``max_hot_keys`` rows: a
+    distributed top-k over the per-key counts, which map-side combining keeps
+    small. Hot keys beyond the top ``max_hot_keys`` are left to adaptive
+    execution's skew handling.
     """
-    total = df.count()
-    threshold = max(rows_per_split + 1, math.ceil(total * hot_share))
     return (df.select(key.alias(_KEY))
             .where(F.col(_KEY).isNotNull())
             .groupBy(_KEY).count()
-            .where(F.col("count") >= threshold)
+            .where(F.col("count") > rows_per_split)
+            .orderBy(F.desc("count"), F.asc(_KEY))
+            .limit(max_hot_keys)
             .select(_KEY, F.least(F.lit(max_splits),
                                   F.ceil(F.col("count") / F.lit(rows_per_split))
                                   ).cast("int").alias("splits")))
@@ -50,7 +53,7 @@ def _row_hash(df: DataFrame) -> Column:
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                   how: str = "inner", hot_share: float = 1e-3,
+                   how: str = "inner", max_hot_keys: int = 1000,
                    rows_per_split: int = 2_000_000, max_splits: int = 4096) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``left_key == right_key`` (``inner`` or ``left``).
 
@@ -64,8 +67,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
         raise ValueError(f"both sides carry columns {sorted(shared)}; rename one side first")
     lk = left.withColumn(_KEY, left_key)
     rk = right.withColumn(_KEY, right_key)
-    hot_left = hot_keys(lk, F.col(_KEY), hot_share, rows_per_split, max_splits)
-    hot_right = hot_keys(rk, F.col(_KEY), hot_share, rows_per_split, max_splits)
+    hot_left = hot_keys(lk, F.col(_KEY), rows_per_split, max_hot_keys, max_splits)
+    hot_right = hot_keys(rk, F.col(_KEY), rows_per_split, max_hot_keys, max_splits)
     left_split = F.broadcast(hot_left.withColumnRenamed("splits", _LSPLIT))
     right_only = F.broadcast(hot_right.join(hot_left, _KEY, "left_anti")
                              .withColumnRenamed("splits", _RSPLIT))

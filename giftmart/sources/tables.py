@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A large table arrives in many splits and is returned as is. A small one (a
+    single file or row group) would run all row-level work, such as the regular
+    expressions of cleaning, in one task; a round-robin repartition spreads it.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -16,19 +29,19 @@ def read_lake_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported invoice lines: eight text fields as the CSV reader yields them."""
-    return spark.read.parquet(table_path(data_dir, "invoice_lines"))
+    return spread(spark.read.parquet(table_path(data_dir, "invoice_lines")))
 
 
 def read_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The external review file (typed): the static side of the customer join."""
-    return spark.read.parquet(table_path(data_dir, "product_reviews"))
+    return spread(spark.read.parquet(table_path(data_dir, "product_reviews")))
 
 
 def read_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dump of the message log in the message-source layout."""
-    return spark.read.parquet(table_path(data_dir, "topic_records"))
+    return spread(spark.read.parquet(table_path(data_dir, "topic_records")))
 
 
 def read_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the review JSON-lines file with their line numbers."""
-    return spark.read.parquet(table_path(data_dir, "review_feed"))
+    return spread(spark.read.parquet(table_path(data_dir, "review_feed")))

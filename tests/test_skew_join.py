@@ -21,7 +21,7 @@ def _sides(spark):
 def test_split_join_equals_plain_join(spark, how):
     left, right = _sides(spark)
     got = skew_safe_join(left, right, F.col("lk"), F.col("rk"), how,
-                         hot_share=0.05, rows_per_split=20, max_splits=16)
+                         max_hot_keys=10, rows_per_split=20, max_splits=16)
     want = left.join(right, left.lk == right.rk, how)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
@@ -29,6 +29,6 @@ def test_split_join_equals_plain_join(spark, how):
 def test_hot_keys_are_split(spark):
     left, right = _sides(spark)
     joined = skew_safe_join(left, right, F.col("lk"), F.col("rk"), "inner",
-                            hot_share=0.05, rows_per_split=20, max_splits=16)
+                            max_hot_keys=10, rows_per_split=20, max_splits=16)
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "__join_salt" in plan
