@@ -62,9 +62,15 @@ def save_catalog_table(df: DataFrame, name: str, location: str | None = None,
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
-                mode: str = "overwrite") -> None:
-    """Replace (or append to) a database table over JDBC; tasks write in parallel."""
-    df.write.jdbc(url=url, table=table, mode=mode, properties=properties)
+                mode: str = "overwrite", max_connections: int = 8,
+                batch_size: int = 10000) -> None:
+    """Replace (or append to) a database table over JDBC.
+
+    Tasks write in parallel, at most ``max_connections`` at a time, so a large
+    export does not open one connection per Spark partition.
+    """
+    props = {"numPartitions": str(max_connections), "batchsize": str(batch_size), **properties}
+    df.write.jdbc(url=url, table=table, mode=mode, properties=props)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
