@@ -8,23 +8,21 @@ deterministic row hash, so a retried task recomputes the same salts) and its
 right rows are copied once per salt. A key hot only on the right is split on
 the right side and copied on the left. Cold keys join as usual.
 
-The hot-key lists are broadcast; their size is bounded by construction: each
-is a top-k of at most ``max_hot_keys`` rows, and only keys with more rows than
-one split (``rows_per_split``) qualify. Adaptive execution stays on as a second line
-of defence, and Spark still picks a broadcast join when its size checks allow.
+The hot-key lists are collected and inlined as literal maps; their size is
+bounded by construction: each is a top-k of at most ``max_hot_keys`` rows, and
+only keys with more rows than one split (``rows_per_split``) qualify. With no
+hot key the plain join runs unchanged. Adaptive execution stays on as a second
+line of defence, and Spark still picks a broadcast join when its size checks allow.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY = "__join_key"
 _SALT = "__join_salt"
-_LSPLIT = "__left_split"
-_RSPLIT = "__right_split"
+_RSPLIT = "__copied"
 _RMARK = "__right_present"
 
 
@@ -49,7 +47,22 @@ def hot_keys(df: DataFrame, key: Column, rows_per_split: int, max_hot_keys: int,
 
 
 def _row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns if not c.startswith("__")])
+    return F.xxhash64(*[df[c] for c in df.columns])
+
+
+def _collect_hot(df: DataFrame, key: Column, rows_per_split: int, max_hot_keys: int,
+                 max_splits: int) -> dict:
+    """Hot keys and their split counts; at most ``max_hot_keys`` entries reach the driver."""
+    return {r[_KEY]: r["splits"]
+            for r in hot_keys(df, key, rows_per_split, max_hot_keys, max_splits).collect()}
+
+
+def _split_of(key: Column, splits: dict) -> Column:
+    """Split count of ``key`` from a literal map, NULL for keys that are not hot."""
+    if not splits:
+        return F.lit(None).cast("int")
+    pairs = [x for k, n in splits.items() for x in (F.lit(k), F.lit(n))]
+    return F.element_at(F.create_map(*pairs), key)
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
@@ -59,38 +72,35 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
 
     NULL keys never match. Output columns: all of ``left``, then all of ``right``.
     The result equals a plain join row for row; only the task layout differs.
+    When neither side has a hot key the plain join is used as is.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     shared = set(left.columns) & set(right.columns)
     if shared:
         raise ValueError(f"both sides carry columns {sorted(shared)}; rename one side first")
-    lk = left.withColumn(_KEY, left_key)
-    rk = right.withColumn(_KEY, right_key)
-    hot_left = hot_keys(lk, F.col(_KEY), rows_per_split, max_hot_keys, max_splits)
-    hot_right = hot_keys(rk, F.col(_KEY), rows_per_split, max_hot_keys, max_splits)
-    left_split = F.broadcast(hot_left.withColumnRenamed("splits", _LSPLIT))
-    right_only = F.broadcast(hot_right.join(hot_left, _KEY, "left_anti")
-                             .withColumnRenamed("splits", _RSPLIT))
-
-    def with_splits(df: DataFrame) -> DataFrame:
-        return df.join(left_split, _KEY, "left").join(right_only, _KEY, "left")
-
-    lsalted = with_splits(lk)
-    rsalted = with_splits(rk)
-    l_hash = _row_hash(lk)
-    r_hash = _row_hash(rk)
-    left_salts = (F.when(F.col(_LSPLIT).isNotNull(), F.array(F.pmod(l_hash, F.col(_LSPLIT))))
-                  .when(F.col(_RSPLIT).isNotNull(), F.sequence(F.lit(0), F.col(_RSPLIT) - 1))
-                  .otherwise(F.array(F.lit(0))))
-    right_salts = (F.when(F.col(_LSPLIT).isNotNull(), F.sequence(F.lit(0), F.col(_LSPLIT) - 1))
-                   .when(F.col(_RSPLIT).isNotNull(), F.array(F.pmod(r_hash, F.col(_RSPLIT))))
-                   .otherwise(F.array(F.lit(0))))
-    lside = lsalted.select("*", F.explode(left_salts.cast("array<int>")).alias(_SALT)).drop(_LSPLIT)
-    rside = (rsalted.select("*", F.explode(right_salts.cast("array<int>")).alias(_SALT),
-                            F.lit(True).alias(_RMARK))
-             .drop(_LSPLIT, _RSPLIT))
-    rside = rside.withColumnRenamed(_KEY, "__right_key").withColumnRenamed(_SALT, "__right_salt")
+    hot_left = _collect_hot(left, left_key, rows_per_split, max_hot_keys, max_splits)
+    hot_right = {k: n for k, n in _collect_hot(right, right_key, rows_per_split, max_hot_keys,
+                                               max_splits).items() if k not in hot_left}
+    if not hot_left and not hot_right:
+        return left.join(right, left_key == right_key, how).select(*left.columns, *right.columns)
+
+    def salted(df: DataFrame, key: Column, own_hot: dict, other_hot: dict) -> DataFrame:
+        """Rows of a side with a salt: spread over its own hot keys' splits,
+        copied once per split for the other side's hot keys, 0 otherwise."""
+        own, other = _split_of(key, own_hot), _split_of(key, other_hot)
+        spread = F.array(F.pmod(_row_hash(df), own).cast("int"))
+        copies = F.sequence(F.lit(0), other - 1)
+        salts = (F.when(own.isNotNull(), spread).when(other.isNotNull(), copies)
+                 .otherwise(F.array(F.lit(0))))
+        return df.select("*", key.alias(_KEY), F.explode(salts).alias(_SALT),
+                         other.isNotNull().alias(_RSPLIT))
+
+    lside = salted(left, left_key, hot_left, hot_right)
+    rside = (salted(right, right_key, hot_right, hot_left)
+             .drop(_RSPLIT)
+             .withColumn(_RMARK, F.lit(True))
+             .withColumnRenamed(_KEY, "__right_key").withColumnRenamed(_SALT, "__right_salt"))
     joined = lside.join(
         rside,
         (F.col(_KEY) == F.col("__right_key")) & (F.col(_SALT) == F.col("__right_salt")),
@@ -99,5 +109,5 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     if how == "left":
         # A left row copied across the salts of a right-hot key finds its matches in
         # some copies; the copies that found none are not real unmatched rows.
-        joined = joined.where(F.col(_RSPLIT).isNull() | F.col(_RMARK).isNotNull())
+        joined = joined.where(~F.col(_RSPLIT) | F.col(_RMARK).isNotNull())
     return joined.select(*left.columns, *right.columns)
