@@ -238,7 +238,7 @@ SELECT partition, "offset", {", ".join(TRANSACTION_FIELDS)} FROM decoded
 
 LATE_MESSAGE_REPORT_SQL = rf"""
 WITH {DECODED_MESSAGES_CTE}
-SELECT CAST(date_diff('day', d, CAST(timestamp AS DATE)) AS INTEGER) AS lateness_days,
+SELECT CAST(date_diff('day', d, CAST(timezone('UTC', timestamp) AS DATE)) AS INTEGER) AS lateness_days,
        count(*) AS n_messages
 FROM (SELECT timestamp, CAST(try_strptime(NULLIF(regexp_extract(InvoiceDate,
              '^\s*(\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{1,2}}:\d{{2}})', 1), ''), '%m/%d/%Y %H:%M') AS DATE) AS d

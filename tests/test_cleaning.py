@@ -3,9 +3,6 @@
 import datetime as dt
 import math
 
-import pytest
-from pyspark.sql import functions as F
-
 from giftmart.functions.cleaning import clean_transactions, safe_double, safe_int
 from giftmart.functions.payloads import decode_review_payload, transaction_fields_from_payload
 from giftmart.schemas import RAW_TRANSACTION

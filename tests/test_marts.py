@@ -1,7 +1,6 @@
 """Marts and the customer join, compared with their reference SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from giftmart.functions.cleaning import CLEAN_TRANSACTIONS_SQL
 from giftmart.operators import enrich, marts
