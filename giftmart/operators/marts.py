@@ -158,12 +158,15 @@ def fanout_days(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START
 
 
 def fanout_products(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
-                    end: str = DEFAULT_END) -> DataFrame:
-    """(Description, rating_sum, review_count) as the joined rows would give, without joining rows."""
+                    end: str = DEFAULT_END, by: str = "Description") -> DataFrame:
+    """(``by``, rating_sum, review_count) as the joined rows would give, without joining rows.
+
+    Each line adds its customer's rating sum and rated-review count once.
+    """
     per_group = (in_date_range(lines, start, end).where(F.col("CustomerID").isNotNull())
-                 .groupBy("CustomerID", "Description").agg(F.count(F.lit(1)).alias("n_lines")))
+                 .groupBy("CustomerID", by).agg(F.count(F.lit(1)).alias("n_lines")))
     weighted = per_group.join(customer_review_totals(reviews), "CustomerID")
-    return weighted.groupBy("Description").agg(
+    return weighted.groupBy(by).agg(
         F.sum(F.col("n_lines") * F.col("customer_rating_sum")).alias("rating_sum"),
         F.sum(F.col("n_lines") * F.col("customer_rating_count")).cast("bigint").alias("review_count"))
 

@@ -50,7 +50,7 @@ def sentiment_pipeline(features: int = 1 << 18) -> Pipeline:
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.02),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.02),
     ])
 
 
@@ -58,6 +58,11 @@ def train_sentiment(examples: DataFrame) -> PipelineModel:
     return sentiment_pipeline().fit(examples.where("is_train"))
 
 
+def checkpointed_examples(reviews: DataFrame) -> DataFrame:
+    """Labelled reviews, written once so training and testing passes reuse them."""
+    return sentiment_examples(reviews).checkpoint(eager=True)
+
+
 def sentiment_report(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """One row: train and test sizes, majority-label share of the test rows, test accuracy."""
     scored = model.transform(examples.where(~F.col("is_train")))
@@ -110,13 +115,14 @@ def customer_segments(lines: DataFrame, reviews: DataFrame, k: int = 4, seed: in
 
     Features are standardised, so no single measure dominates the distances.
     """
+    # One row per customer; checkpointed so the fitting passes do not recompute it.
     feats = customer_features(lines, reviews, start, end).withColumns({
         "log_recency": F.log1p(F.greatest("recency_days", F.lit(0))),
         "log_frequency": F.log1p("frequency"),
         "log_monetary": F.log1p(F.greatest(F.coalesce("monetary", F.lit(0.0)), F.lit(0.0))),
         "log_reviews": F.log1p("n_reviews"),
         "rating_gap": F.coalesce(F.col("avg_rating_given") - 3.0, F.lit(0.0)),
-    })
+    }).checkpoint(eager=True)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_INPUTS, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -167,7 +173,7 @@ def churn_model(examples: DataFrame):
         "log_monetary": F.log1p(F.greatest("monetary", F.lit(0.0))),
         "log_reviews": F.log1p("n_reviews"),
         "rating_given": F.coalesce("avg_rating_given", F.lit(3.0)),
-    })
+    }).checkpoint(eager=True)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_INPUTS, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -209,11 +215,15 @@ def monthly_units(lines: DataFrame, start: str = DEFAULT_START, end: str = DEFAU
             .withColumn("units", F.coalesce("units", F.lit(0.0))))
 
 
-def product_ratings(joined: DataFrame) -> DataFrame:
-    """Mean rating and rating count given by each stock code's buyers (joined rows)."""
-    return joined.groupBy("StockCode").agg(
-        F.avg(F.col("rating").cast("double")).alias("avg_rating"),
-        F.count("rating").alias("n_ratings"))
+def product_ratings(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
+                    end: str = DEFAULT_END) -> DataFrame:
+    """Mean rating and rating count over each stock code's joined rows (its buyers' reviews)."""
+    from giftmart.operators.marts import fanout_products
+    per_code = fanout_products(lines, reviews, start, end, by="StockCode")
+    return per_code.select(
+        "StockCode",
+        F.try_divide(F.col("rating_sum"), F.col("review_count")).alias("avg_rating"),
+        F.col("review_count").alias("n_ratings"))
 
 
 DEMAND_INPUTS = ["lag1", "lag2", "lag3", "mean3", "month_of_year", "rating", "log_ratings"]
@@ -239,7 +249,7 @@ def demand_features(monthly: DataFrame, ratings: DataFrame) -> DataFrame:
             .withColumn("log_ratings", F.log1p(F.coalesce("n_ratings", F.lit(0)))))
 
 
-def forecast_demand(lines: DataFrame, joined: DataFrame, start: str = DEFAULT_START,
+def forecast_demand(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
                     end: str = DEFAULT_END, seed: int = 11) -> DataFrame:
     """Next month's units per stock code from its sales history and ratings.
 
@@ -248,7 +258,8 @@ def forecast_demand(lines: DataFrame, joined: DataFrame, start: str = DEFAULT_ST
     report the model's error beside the naive "same as last month" forecast;
     the model is then refitted on all months and applied to the next month.
     """
-    feats = demand_features(monthly_units(lines, start, end), product_ratings(joined)).cache()
+    feats = demand_features(monthly_units(lines, start, end),
+                            product_ratings(lines, reviews, start, end)).checkpoint(eager=True)
     known = feats.where(F.col("units").isNotNull())
     last = known.select(F.max("month")).scalar()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftmart.operators import baskets, models
-from giftmart.plans.common import clean_lines, joined_rows, static_reviews, target
+from giftmart.plans.common import clean_lines, static_reviews, target
 from giftmart.sources.tables import read_invoice_lines, read_product_reviews
 
 
@@ -22,7 +22,7 @@ def run_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float
 def run_review_sentiment_classifier(spark: SparkSession, data_dir: str,
                                     out: str | None = None) -> DataFrame:
     """Train on reviews before mid-2011, save the model, report held-out accuracy."""
-    examples = models.sentiment_examples(read_product_reviews(spark, data_dir))
+    examples = models.checkpointed_examples(read_product_reviews(spark, data_dir))
     model = models.train_sentiment(examples)
     model.write().overwrite().save(target(spark, "sentiment_model", out))
     return models.sentiment_report(model, examples)
@@ -41,4 +41,4 @@ def run_customer_churn_model(spark: SparkSession, data_dir: str, out: str | None
 
 
 def run_product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.forecast_demand(clean_lines(spark, data_dir), joined_rows(spark, data_dir))
+    return models.forecast_demand(clean_lines(spark, data_dir), static_reviews(spark, data_dir))
