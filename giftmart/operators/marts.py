@@ -80,14 +80,14 @@ def rating_label(avg_rating: Column, good: float = GOOD_RATING) -> Column:
 
 
 def finish_rating_mart(per_description: DataFrame, min_ratings: int = MIN_RATINGS,
-                       good: float = GOOD_RATING) -> DataFrame:
+                       good: float = GOOD_RATING, ordered: bool = True) -> DataFrame:
     """From (Description, rating_sum, review_count) to the labelled, thresholded mart."""
     avg = F.round(F.col("rating_sum") / F.col("review_count"), 2)
-    return (per_description
-            .where(F.col("review_count") >= min_ratings)
-            .select("Description", avg.alias("avg_rating"), F.col("review_count").cast("bigint"))
-            .withColumn("rating_category", rating_label(F.col("avg_rating"), good))
-            .orderBy(F.desc("avg_rating")))
+    out = (per_description
+           .where(F.col("review_count") >= min_ratings)
+           .select("Description", avg.alias("avg_rating"), F.col("review_count").cast("bigint"))
+           .withColumn("rating_category", rating_label(F.col("avg_rating"), good)))
+    return out.orderBy(F.desc("avg_rating")) if ordered else out
 
 
 def rating_by_product(joined: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END,
@@ -140,23 +140,31 @@ def customer_review_totals(reviews: DataFrame) -> DataFrame:
                 F.count("rating").alias("customer_rating_count")))
 
 
-def fanout_days(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
-                end: str = DEFAULT_END) -> DataFrame:
-    """(Country, InvoiceDate, total_quantity) as the joined rows would give, without joining rows.
+def fanout_quantity(lines: DataFrame, reviews: DataFrame, keys: dict[str, Column],
+                    start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Summed quantity per ``keys`` as the joined rows would give it, without joining rows.
 
     A line joined to its customer's ``n`` reviews adds ``n`` times its quantity, so
-    lines are summed per (customer, Country, day) first and weighted by ``n``.
-    Both join inputs hold at most one row per customer and group, so a hot
-    customer is a handful of rows, and no review text is read.
+    lines are summed per (customer, keys) first and weighted by ``n``. Both join
+    inputs hold at most one row per customer and group, so a hot customer is a
+    handful of rows, and no review text is read.
     """
+    grouped = [expr.alias(name) for name, expr in keys.items()]
     per_group = (in_date_range(lines, start, end).where(F.col("CustomerID").isNotNull())
-                 .groupBy("CustomerID", "Country", "InvoiceDate")
+                 .groupBy(F.col("CustomerID"), *grouped)
                  .agg(F.sum("Quantity").alias("q")))
     weighted = per_group.join(customer_review_totals(reviews), "CustomerID")
-    return weighted.groupBy("Country", "InvoiceDate").agg(
+    return weighted.groupBy(*keys).agg(
         F.sum(F.col("q") * F.col("n_reviews")).cast("bigint").alias("total_quantity"))
 
 
+def fanout_days(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
+                end: str = DEFAULT_END) -> DataFrame:
+    """(Country, InvoiceDate, total_quantity) as the joined rows would give: every quantity mart's part."""
+    return fanout_quantity(lines, reviews, {"Country": F.col("Country"),
+                                            "InvoiceDate": F.col("InvoiceDate")}, start, end)
+
+
 def fanout_products(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
                     end: str = DEFAULT_END, by: str = "Description") -> DataFrame:
     """(``by``, rating_sum, review_count) as the joined rows would give, without joining rows.
@@ -171,24 +179,40 @@ def fanout_products(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_S
         F.sum(F.col("n_lines") * F.col("customer_rating_count")).cast("bigint").alias("review_count"))
 
 
-def quantity_mart(days: DataFrame, name: str) -> DataFrame:
+QUANTITY_MARTS = {
+    # name: (key column, how it derives from a line, sorted descending by quantity)
+    "quantity_by_country": ("Country", lambda: F.col("Country"), True),
+    "quantity_by_date": ("date", lambda: day_text(F.col("InvoiceDate")), False),
+    "quantity_by_weekday": ("day_of_week", lambda: weekday_name(F.col("InvoiceDate")), True),
+    "quantity_by_month": ("month", lambda: month_text(F.col("InvoiceDate")), False),
+}
+
+
+def order_quantity_mart(mart: DataFrame, name: str) -> DataFrame:
+    key, _, descending = QUANTITY_MARTS[name]
+    return mart.orderBy(F.desc("total_quantity") if descending else F.asc(key))
+
+
+def quantity_mart(days: DataFrame, name: str, ordered: bool = True) -> DataFrame:
     """One of the four quantity marts, rolled up from (Country, InvoiceDate, total_quantity)."""
-    label, key, descending = {
-        "quantity_by_country": (F.col("Country"), "Country", True),
-        "quantity_by_date": (day_text(F.col("InvoiceDate")), "date", False),
-        "quantity_by_weekday": (weekday_name(F.col("InvoiceDate")), "day_of_week", True),
-        "quantity_by_month": (month_text(F.col("InvoiceDate")), "month", False),
-    }[name]
-    out = days.groupBy(label.alias(key)).agg(
+    key, derive, _ = QUANTITY_MARTS[name]
+    out = days.groupBy(derive().alias(key)).agg(
         F.sum("total_quantity").cast("bigint").alias("total_quantity"))
-    return out.orderBy(F.desc("total_quantity") if descending else F.asc(key))
+    return order_quantity_mart(out, name) if ordered else out
+
+
+def quantity_mart_from_sources(lines: DataFrame, reviews: DataFrame, name: str,
+                               start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """One quantity mart straight from lines and reviews, grouped by its own key (unordered)."""
+    key, derive, _ = QUANTITY_MARTS[name]
+    return fanout_quantity(lines, reviews, {key: derive()}, start, end)
 
 
 def marts_from_parts(days: DataFrame, products: DataFrame, min_ratings: int = MIN_RATINGS,
-                     good: float = GOOD_RATING) -> dict[str, DataFrame]:
+                     good: float = GOOD_RATING, ordered: bool = True) -> dict[str, DataFrame]:
     """The five marts finished from the (days, products) parts."""
-    out = {name: quantity_mart(days, name) for name in MART_NAMES if name != "rating_by_product"}
-    out["rating_by_product"] = finish_rating_mart(products, min_ratings, good)
+    out = {name: quantity_mart(days, name, ordered) for name in QUANTITY_MARTS}
+    out["rating_by_product"] = finish_rating_mart(products, min_ratings, good, ordered)
     return out
 
 

@@ -66,12 +66,18 @@ def mart_parts(spark: SparkSession, data_dir: str, joined_path: str | None, star
 
 def _mart_job(name: str, spark: SparkSession, data_dir: str, joined_path: str | None,
               out: str | None, start: str, end: str) -> DataFrame:
-    if name == "rating_by_product":
-        products = mart_parts(spark, data_dir, joined_path, start, end, ("products",))["products"]
-        mart = M.finish_rating_mart(products)
+    """Write one mart (unordered: a table keeps no order) and return it read back, sorted."""
+    if joined_path:
+        days, products = M.mart_grain(joined_rows(spark, data_dir, joined_path), start, end)
+        mart = (M.finish_rating_mart(products, ordered=False) if name == "rating_by_product"
+                else M.quantity_mart(days, name, ordered=False))
+    elif name == "rating_by_product":
+        mart = M.finish_rating_mart(
+            M.fanout_products(clean_lines(spark, data_dir), static_reviews(spark, data_dir),
+                              start, end), ordered=False)
     else:
-        mart = M.quantity_mart(mart_parts(spark, data_dir, joined_path, start, end, ("days",))["days"],
-                               name)
+        mart = M.quantity_mart_from_sources(clean_lines(spark, data_dir),
+                                            static_reviews(spark, data_dir), name, start, end)
     return write_and_reload(spark, mart, target(spark, name, out), mart_order(name))
 
 
@@ -130,7 +136,7 @@ def refresh_marts(spark: SparkSession, days: DataFrame, products: DataFrame, out
     days = days.checkpoint(eager=True)
     products = products.checkpoint(eager=True)
     summaries = []
-    for name, mart in M.marts_from_parts(days, products).items():
+    for name, mart in M.marts_from_parts(days, products, ordered=False).items():
         written = write_and_reload(spark, mart, f"{out_dir}/{name}", mart_order(name))
         summaries.append(mart_summary(name, written))
     result = summaries[0]

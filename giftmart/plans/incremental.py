@@ -29,15 +29,6 @@ VERSION = "_version"
 STATE = "rating_state"
 LEDGER = "applied_batches"
 
-# Key of each quantity mart and how it is derived from the (Country, InvoiceDate) grain.
-QUANTITY_KEYS = {
-    "quantity_by_country": ("Country", lambda: F.col("Country")),
-    "quantity_by_date": ("date", lambda: M.day_text(F.col("InvoiceDate"))),
-    "quantity_by_weekday": ("day_of_week", lambda: M.weekday_name(F.col("InvoiceDate"))),
-    "quantity_by_month": ("month", lambda: M.month_text(F.col("InvoiceDate"))),
-}
-
-
 def _write_version(df: DataFrame, path: str, version: int) -> None:
     (df.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
@@ -65,11 +56,6 @@ def read_mart(spark: SparkSession, base: str, name: str, version: int | None = N
     return _read_version(spark, f"{base}/{name}", v).orderBy(*mart_order(name))
 
 
-def _rollup(days: DataFrame, key: str, derive) -> DataFrame:
-    return days.groupBy(derive().alias(key)).agg(
-        F.sum("total_quantity").cast("bigint").alias("total_quantity"))
-
-
 def _merge(current: DataFrame, delta: DataFrame, key: str, measures: list[str]) -> DataFrame:
     """Full outer join on a NULL-safe key; measures add, missing sides count as 0."""
     a, b = current.alias("a"), delta.alias("b")
@@ -97,10 +83,10 @@ def build_marts(spark: SparkSession, joined: DataFrame, base: str, batch_id: str
     days, state = M.mart_grain(joined, start, end)
     days = days.checkpoint(eager=True)
     state = state.checkpoint(eager=True)
-    for name, (key, derive) in QUANTITY_KEYS.items():
-        _write_version(_rollup(days, key, derive), f"{base}/{name}", 0)
+    for name in M.QUANTITY_MARTS:
+        _write_version(M.quantity_mart(days, name, ordered=False), f"{base}/{name}", 0)
     _write_version(state, f"{base}/{STATE}", 0)
-    _write_version(M.finish_rating_mart(state), f"{base}/rating_by_product", 0)
+    _write_version(M.finish_rating_mart(state, ordered=False), f"{base}/rating_by_product", 0)
     _record(spark, base, batch_id, 0)
     return summary(spark, base, 0)
 
@@ -118,17 +104,17 @@ def apply_joined_batch(spark: SparkSession, new_rows: DataFrame, base: str, batc
     days, delta_state = M.mart_grain(new_rows, start, end)
     days = days.checkpoint(eager=True)
     delta_state = delta_state.checkpoint(eager=True)
-    for name, (key, derive) in QUANTITY_KEYS.items():
+    for name, (key, _, _) in M.QUANTITY_MARTS.items():
         path = f"{base}/{name}"
-        merged = _merge(_read_version(spark, path, prev), _rollup(days, key, derive), key,
-                        ["total_quantity"])
+        merged = _merge(_read_version(spark, path, prev),
+                        M.quantity_mart(days, name, ordered=False), key, ["total_quantity"])
         _write_version(merged.withColumn("total_quantity", F.col("total_quantity").cast("bigint")),
                        path, version)
     state = _merge(_read_version(spark, f"{base}/{STATE}", prev), delta_state, "Description",
                    ["rating_sum", "review_count"])
     state = state.withColumn("review_count", F.col("review_count").cast("bigint"))
     _write_version(state, f"{base}/{STATE}", version)
-    rating = M.finish_rating_mart(_read_version(spark, f"{base}/{STATE}", version))
+    rating = M.finish_rating_mart(_read_version(spark, f"{base}/{STATE}", version), ordered=False)
     _write_version(rating, f"{base}/rating_by_product", version)
     _record(spark, base, batch_id, version)
     return summary(spark, base, version)
