@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
+    """Spread a scan that yields only a handful of partitions for the cluster.
 
-    A large table arrives in many splits and is returned as is. A small one (a
-    single file or row group) would run all row-level work, such as the regular
-    expressions of cleaning, in one task; a round-robin repartition spreads it.
+    A table with many splits is returned as is. One with very few (a single file
+    or row group) would run all row-level work, such as the regular expressions of
+    cleaning, in one or two tasks; a round-robin repartition spreads it over the
+    task slots. The threshold (an eighth of the slots) keeps medium tables, whose
+    extra shuffle would cost more than it saves, as read.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < max(2, slots // 8):
         return df.repartition(slots)
     return df
 
