@@ -164,7 +164,15 @@ def with_ctes(*ctes: str) -> str:
 CLEAN_CTE = f"clean AS ({CLEAN_TRANSACTIONS_SQL})"
 
 
-def parse_invoice_time(c) -> Column:
-    """Timestamp of a leading ``M/d/yyyy H:mm`` (event time of an invoice line), else NULL."""
+def invoice_instant(c) -> Column:
+    """Event time of an invoice line: its wall-clock ``M/d/yyyy H:mm`` read as UTC.
+
+    Built from the validated date plus hours and minutes, so day boundaries of
+    time windows fall on the invoice's own midnight whatever the session time
+    zone. NULL where no invoice date can be read.
+    """
     head = F.regexp_extract(_col(c), _INVOICE_DATE_HEAD, 1)
-    return F.try_to_timestamp(head, F.lit(INVOICE_DATE_PATTERN))
+    hour = F.regexp_extract(head, r" (\d{1,2}):", 1).cast("bigint")
+    minute = F.regexp_extract(head, r":(\d{2})$", 1).cast("bigint")
+    seconds = F.unix_date(parse_invoice_date(c)).cast("bigint") * 86400 + hour * 3600 + minute * 60
+    return F.timestamp_seconds(seconds)
