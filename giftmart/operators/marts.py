@@ -25,8 +25,16 @@ MART_NAMES = (
 
 def in_date_range(df: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END,
                   column: str = "InvoiceDate") -> DataFrame:
-    """Rows whose date lies in ``[start, end]``; on a stored table this reaches the scan."""
-    return df.where(F.col(column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    """Rows whose date lies in ``[start, end]``; on a stored table this reaches the scan.
+
+    On a table partitioned by ``invoice_month`` (the warehouse layout) the matching
+    month range is added too, so whole months outside the range are never listed.
+    """
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    rows = df.where(F.col(column).between(lo, hi))
+    if column == "InvoiceDate" and "invoice_month" in df.columns:
+        rows = rows.where(F.col("invoice_month").between(month_text(lo), month_text(hi)))
+    return rows
 
 
 def day_text(d: Column) -> Column:

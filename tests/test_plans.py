@@ -38,3 +38,14 @@ def test_weighted_marts_never_read_review_text(spark, sf001):
 def test_cleaning_runs_without_python(spark, sf001):
     text = plan_text(enrichment.run_clean_transactions(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_month_partitioned_table_prunes_months(spark, sf001, tmp_path):
+    from giftmart.plans import exchange
+    table = exchange.run_load_warehouse(spark, sf001, name="pruning_test",
+                                        location=str(tmp_path / "wh"))
+    mart = marts.quantity_by_month(table, "2011-03-01", "2011-04-30")
+    text = formatted(mart)
+    assert "PartitionFilters: [isnotnull(invoice_month" in text
+    assert "invoice_month#" in text and ">= 2011-03" in text
+    assert [r.month for r in mart.collect()] == ["2011-03", "2011-04"]
