@@ -8,7 +8,7 @@ deterministic row hash, so a retried task recomputes the same salts) and its
 right rows are copied once per salt. A key hot only on the right is split on
 the right side and copied on the left. Cold keys join as usual.
 
-The hot-key lists are collected and inlined as literal maps; their size is
+The hot-key lists are collected and broadcast as a small table; their size is
 bounded by construction: each is a top-k of at most ``max_hot_keys`` rows, and
 only keys with more rows than one split (``rows_per_split``) qualify. With no
 hot key the plain join runs unchanged. Adaptive execution stays on as a second
@@ -19,10 +19,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 _KEY = "__join_key"
 _SALT = "__join_salt"
 _RSPLIT = "__copied"
+_OWN = "__own_splits"
+_OTHER = "__other_splits"
 _RMARK = "__right_present"
 
 
@@ -57,12 +60,18 @@ def _collect_hot(df: DataFrame, key: Column, rows_per_split: int, max_hot_keys:
             for r in hot_keys(df, key, rows_per_split, max_hot_keys, max_splits).collect()}
 
 
-def _split_of(key: Column, splits: dict) -> Column:
-    """Split count of ``key`` from a literal map, NULL for keys that are not hot."""
-    if not splits:
-        return F.lit(None).cast("int")
-    pairs = [x for k, n in splits.items() for x in (F.lit(k), F.lit(n))]
-    return F.element_at(F.create_map(*pairs), key)
+def _with_splits(df: DataFrame, key: Column, own_hot: dict, other_hot: dict) -> DataFrame:
+    """``df`` with its join key and, for hot keys, the split counts of both sides.
+
+    The hot keys (at most ``2 * max_hot_keys`` rows) are broadcast as a small table,
+    so each row finds its key by a hash lookup.
+    """
+    keyed = df.withColumn(_KEY, key)
+    schema = StructType([StructField(_KEY, keyed.schema[_KEY].dataType),
+                         StructField(_OWN, IntegerType()), StructField(_OTHER, IntegerType())])
+    rows = [(k, own_hot.get(k), other_hot.get(k)) for k in set(own_hot) | set(other_hot)]
+    table = df.sparkSession.createDataFrame(rows, schema)
+    return keyed.join(F.broadcast(table), _KEY, "left")
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
@@ -88,13 +97,15 @@ def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     def salted(df: DataFrame, key: Column, own_hot: dict, other_hot: dict) -> DataFrame:
         """Rows of a side with a salt: spread over its own hot keys' splits,
         copied once per split for the other side's hot keys, 0 otherwise."""
-        own, other = _split_of(key, own_hot), _split_of(key, other_hot)
-        spread = F.array(F.pmod(_row_hash(df), own).cast("int"))
+        row_hash = _row_hash(df)
+        split = _with_splits(df, key, own_hot, other_hot)
+        own, other = F.col(_OWN), F.col(_OTHER)
+        spread = F.array(F.pmod(row_hash, own).cast("int"))
         copies = F.sequence(F.lit(0), other - 1)
         salts = (F.when(own.isNotNull(), spread).when(other.isNotNull(), copies)
                  .otherwise(F.array(F.lit(0))))
-        return df.select("*", key.alias(_KEY), F.explode(salts).alias(_SALT),
-                         other.isNotNull().alias(_RSPLIT))
+        return (split.select("*", F.explode(salts).alias(_SALT), other.isNotNull().alias(_RSPLIT))
+                .drop(_OWN, _OTHER))
 
     lside = salted(left, left_key, hot_left, hot_right)
     rside = (salted(right, right_key, hot_right, hot_left)

@@ -32,3 +32,18 @@ def test_hot_keys_are_split(spark):
                             max_hot_keys=10, rows_per_split=20, max_splits=16)
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "__join_salt" in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_customer_join_with_split_hot_customers_equals_plain_join(spark, odd_dir, how):
+    from giftmart.operators.enrich import join_customer_reviews
+    from giftmart.plans.common import clean_lines, static_reviews
+    from tests.helpers import assert_same_multiset, spark_rows
+    lines, reviews = clean_lines(spark, odd_dir), static_reviews(spark, odd_dir)
+    split = join_customer_reviews(lines, reviews, how, rows_per_split=300, max_hot_keys=5,
+                                  max_splits=8)
+    assert "__join_salt" in split._jdf.queryExecution().optimizedPlan().toString()
+    plain = lines.join(reviews, lines.CustomerID == reviews.user_id.cast("string"), how)
+    cols = ["InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID", "rating", "asin",
+            "user_id", "timestamp"]
+    assert_same_multiset(spark_rows(split.select(cols)), spark_rows(plain.select(cols)))
