@@ -38,6 +38,7 @@ def in_date_range(df: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_
 
 
 def day_text(d: Column) -> Column:
+    """Date as 'yyyy-MM-dd'."""
     return F.date_format(d, "yyyy-MM-dd")
 
 
@@ -47,6 +48,7 @@ def weekday_name(d: Column) -> Column:
 
 
 def month_text(d: Column) -> Column:
+    """Date as 'yyyy-MM'."""
     return F.date_format(d, "yyyy-MM")
 
 
@@ -84,6 +86,7 @@ def quantity_by_month(joined: DataFrame, start: str = DEFAULT_START,
 
 
 def rating_label(avg_rating: Column, good: float = GOOD_RATING) -> Column:
+    """'Good' for a rounded mean rating of at least ``good``, else 'Bad'."""
     return F.when(avg_rating >= F.lit(good), F.lit("Good")).otherwise(F.lit("Bad"))
 
 
@@ -197,6 +200,7 @@ QUANTITY_MARTS = {
 
 
 def order_quantity_mart(mart: DataFrame, name: str) -> DataFrame:
+    """A quantity mart in its order."""
     key, _, descending = QUANTITY_MARTS[name]
     return mart.orderBy(F.desc("total_quantity") if descending else F.asc(key))
 

@@ -55,6 +55,7 @@ def sentiment_pipeline(features: int = 1 << 18) -> Pipeline:
 
 
 def train_sentiment(examples: DataFrame) -> PipelineModel:
+    """Fit the sentiment pipeline on the training reviews."""
     return sentiment_pipeline().fit(examples.where("is_train"))
 
 
@@ -187,6 +188,7 @@ def churn_model(examples: DataFrame):
 
 
 def churn_scores(scored: DataFrame) -> DataFrame:
+    """Per customer: churn probability, prediction, outcome and whether held out."""
     from pyspark.ml.functions import vector_to_array
     return scored.select(
         "CustomerID", "recency_days", "frequency", "monetary", "n_reviews",

@@ -18,6 +18,7 @@ CANCELLATION = r"^C"
 
 
 def is_cancellation(invoice_no="InvoiceNo"):
+    """True for invoice numbers starting with 'C'."""
     c = F.col(invoice_no) if isinstance(invoice_no, str) else invoice_no
     return c.startswith("C")
 

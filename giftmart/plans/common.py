@@ -17,6 +17,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The external review file: the static side of the customer join."""
     return read_product_reviews(spark, data_dir)
 
 
@@ -29,6 +30,7 @@ def joined_rows(spark: SparkSession, data_dir: str, joined_path: str | None = No
 
 
 def target(spark: SparkSession, name: str, out: str | None) -> str:
+    """``out`` if given, else a new run folder under the shared folder."""
     return out or run_dir(spark, name)
 
 

@@ -23,6 +23,7 @@ MART_SORT = {
 
 
 def mart_order(name: str):
+    """Sort order in which a mart is returned."""
     column, descending = MART_SORT[name]
     return [F.desc(column) if descending else F.asc(column)]
 

@@ -46,6 +46,7 @@ def _ledger(spark: SparkSession, base: str) -> DataFrame | None:
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
+    """Latest recorded version of the marts at ``base`` (NULL before the first build)."""
     ledger = _ledger(spark, base)
     return None if ledger is None else ledger.agg(F.max("version")).first()[0]
 

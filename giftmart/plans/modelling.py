@@ -12,10 +12,12 @@ from giftmart.sources.tables import read_invoice_lines, read_product_reviews
 
 def run_product_affinity_pairs(spark: SparkSession, data_dir: str,
                                min_support: float = 0.01) -> DataFrame:
+    """Stock-code pairs bought together on at least min_support of the baskets."""
     return baskets.product_affinity_pairs(read_invoice_lines(spark, data_dir), min_support)
 
 
 def run_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
+    """Every stock-code set bought together on at least min_support of the baskets."""
     return baskets.frequent_itemsets(read_invoice_lines(spark, data_dir), min_support)
 
 
@@ -29,6 +31,7 @@ def run_review_sentiment_classifier(spark: SparkSession, data_dir: str,
 
 
 def run_customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """K-means customer segments by recency, frequency, money and review behaviour."""
     return models.customer_segments(clean_lines(spark, data_dir), static_reviews(spark, data_dir), k)
 
 
@@ -41,4 +44,5 @@ def run_customer_churn_model(spark: SparkSession, data_dir: str, out: str | None
 
 
 def run_product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's units per stock code, with the model's hold-out error."""
     return models.forecast_demand(clean_lines(spark, data_dir), static_reviews(spark, data_dir))

@@ -74,4 +74,5 @@ def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """A database table over JDBC."""
     return spark.read.jdbc(url=url, table=table, properties=properties)

@@ -21,6 +21,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
