@@ -190,6 +190,37 @@ def fanout_products(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_S
         F.sum(F.col("n_lines") * F.col("customer_rating_count")).cast("bigint").alias("review_count"))
 
 
+def fanout_parts(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_START,
+                 end: str = DEFAULT_END) -> DataFrame:
+    """Both mart parts from one pass over the lines and one over the reviews.
+
+    Lines are grouped per customer under two grouping sets, (Country, InvoiceDate)
+    and (Description), joined once to the per-customer review totals, and summed
+    per part. Rows with ``part`` 1 are the days part, rows with ``part`` 6 the
+    products part (``split_parts`` separates them).
+    """
+    rows = in_date_range(lines, start, end).where(F.col("CustomerID").isNotNull())
+    per_customer = (rows.groupingSets([["CustomerID", "Country", "InvoiceDate"],
+                                       ["CustomerID", "Description"]],
+                                      "CustomerID", "Country", "InvoiceDate", "Description")
+                    .agg(F.sum("Quantity").alias("q"), F.count(F.lit(1)).alias("n_lines"),
+                         F.grouping_id().alias("part")))
+    weighted = per_customer.join(customer_review_totals(reviews), "CustomerID")
+    is_day, is_product = F.col("part") == 1, F.col("part") == 6
+    return weighted.groupBy("part", "Country", "InvoiceDate", "Description").agg(
+        F.sum(F.when(is_day, F.col("q") * F.col("n_reviews"))).cast("bigint").alias("total_quantity"),
+        F.sum(F.when(is_product, F.col("n_lines") * F.col("customer_rating_sum"))).alias("rating_sum"),
+        F.sum(F.when(is_product, F.col("n_lines") * F.col("customer_rating_count")))
+        .cast("bigint").alias("review_count"))
+
+
+def split_parts(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(days, products) from ``fanout_parts``."""
+    days = parts.where(F.col("part") == 1).select("Country", "InvoiceDate", "total_quantity")
+    products = parts.where(F.col("part") == 6).select("Description", "rating_sum", "review_count")
+    return days, products
+
+
 QUANTITY_MARTS = {
     # name: (key column, how it derives from a line, sorted descending by quantity)
     "quantity_by_country": ("Country", lambda: F.col("Country"), True),

@@ -47,22 +47,20 @@ def run_join_customer_reviews_left(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def mart_parts(spark: SparkSession, data_dir: str, joined_path: str | None, start: str,
-               end: str, need: tuple[str, ...] = ("days", "products")) -> dict[str, DataFrame]:
-    """The (days, products) parts of the marts.
+               end: str) -> tuple[DataFrame, DataFrame]:
+    """The (days, products) parts of the marts, each input read once.
 
-    From a stored joined table: one pass over its in-range rows. From the sources:
-    the review-weighted pre-aggregates, equal to the joined rows' sums.
+    From a stored joined table: one grouping-sets pass over its in-range rows.
+    From the sources: one grouping-sets pass over the lines, weighted by the
+    per-customer review totals (equal to the joined rows' sums). The small part
+    table is checkpointed so the five marts reuse it.
     """
     if joined_path:
         days, products = M.mart_grain(joined_rows(spark, data_dir, joined_path), start, end)
-        return {"days": days, "products": products}
-    lines, reviews = clean_lines(spark, data_dir), static_reviews(spark, data_dir)
-    parts = {}
-    if "days" in need:
-        parts["days"] = M.fanout_days(lines, reviews, start, end)
-    if "products" in need:
-        parts["products"] = M.fanout_products(lines, reviews, start, end)
-    return parts
+        return days.checkpoint(eager=True), products.checkpoint(eager=True)
+    parts = M.fanout_parts(clean_lines(spark, data_dir), static_reviews(spark, data_dir),
+                           start, end).checkpoint(eager=True)
+    return M.split_parts(parts)
 
 
 def _mart_job(name: str, spark: SparkSession, data_dir: str, joined_path: str | None,
@@ -129,13 +127,7 @@ def mart_summary(name: str, mart: DataFrame) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, days: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
-    """Write all five marts under ``out_dir`` from their two parts, each part computed once.
-
-    Both parts are small (countries x days, and descriptions); they are
-    checkpointed so the five writes reuse them instead of re-reading the input.
-    """
-    days = days.checkpoint(eager=True)
-    products = products.checkpoint(eager=True)
+    """Write all five marts under ``out_dir`` from their two (small, materialised) parts."""
     summaries = []
     for name, mart in M.marts_from_parts(days, products, ordered=False).items():
         written = write_and_reload(spark, mart, f"{out_dir}/{name}", mart_order(name))
@@ -150,5 +142,5 @@ def run_refresh_marts(spark: SparkSession, data_dir: str, joined_path: str | Non
                       out: str | None = None, start: str = DEFAULT_START,
                       end: str = DEFAULT_END) -> DataFrame:
     """Rebuild the five marts in one run and report rows and totals per mart."""
-    parts = mart_parts(spark, data_dir, joined_path, start, end)
-    return refresh_marts(spark, parts["days"], parts["products"], target(spark, "marts", out))
+    days, products = mart_parts(spark, data_dir, joined_path, start, end)
+    return refresh_marts(spark, days, products, target(spark, "marts", out))

@@ -76,3 +76,10 @@ def test_marts_from_stored_joined_table_equal_marts_from_sources(spark, sf01, tm
     for name in marts.MART_NAMES:
         assert_same_multiset(spark_rows(spark.read.parquet(str(tmp_path / "a" / name))),
                              spark_rows(spark.read.parquet(str(tmp_path / "b" / name))))
+
+
+def test_one_pass_parts_equal_separate_parts(spark, odd_dir):
+    lines, reviews = enrichment.clean_lines(spark, odd_dir), enrichment.static_reviews(spark, odd_dir)
+    days, products = marts.split_parts(marts.fanout_parts(lines, reviews))
+    assert_same_multiset(spark_rows(days), spark_rows(marts.fanout_days(lines, reviews)))
+    assert_same_multiset(spark_rows(products), spark_rows(marts.fanout_products(lines, reviews)))
