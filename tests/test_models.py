@@ -30,3 +30,18 @@ def test_forecast_one_row_per_code_for_the_next_month(spark, sf001):
     assert fc.count() == fc.select("StockCode").distinct().count()
     assert fc.select("forecast_month").distinct().count() == 1
     assert fc.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_saved_sentiment_model_scores_new_reviews(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from giftmart.operators.models import score_sentiment
+    path = str(tmp_path / "model")
+    modelling.run_review_sentiment_classifier(spark, sf001, out=path)
+    model = PipelineModel.load(path)
+    # Made-up reviews to score.
+    new = spark.createDataFrame([("Lovely, sturdy and great value, would buy again",),
+                                 ("Arrived broken and flimsy, disappointed",), (None,)], "text string")
+    scored = score_sentiment(model, new).collect()
+    assert len(scored) == 2
+    assert all(0.0 <= r.p_positive <= 1.0 for r in scored)
