@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from giftmart.llm.batches import small_batches
 from giftmart.llm.word_ids import ID_BYTES, pack_ids, word_ids
 from giftmart.session import run_dir
 
@@ -195,7 +196,7 @@ def token_bytes(text: Column, vocabulary: str, end_id: int) -> Column:
     @arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, end = word_ids(vocabulary), pack_ids([end_id])
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.array([encoder.encode(text) + end for text in batch.to_pylist()], pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))

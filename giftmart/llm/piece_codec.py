@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from giftmart.llm.batches import small_batches
 from giftmart.llm.piece_vocabulary import SPACE, PieceVocabulary, piece_vocabulary
 
 SPACED_WORD = re.compile(" *[^ ]+| +")
@@ -26,7 +27,10 @@ SPACED_WORD = re.compile(" *[^ ]+| +")
 
 def merge(symbols: str, scores: dict[str, float]) -> list[str]:
     """Join adjacent symbols by descending score, leftmost first, while they form a piece."""
-    parts, n = list(symbols), len(symbols)
+    n = len(symbols)
+    if symbols in scores and n <= 2:
+        return [symbols]
+    parts = list(symbols)
     following, before = list(range(1, n + 1)), list(range(-1, n - 1))
     agenda = [(-scores[pair], i, pair) for i in range(n - 1) if (pair := symbols[i:i + 2]) in scores]
     heapify(agenda)
@@ -49,7 +53,7 @@ def merge(symbols: str, scores: dict[str, float]) -> list[str]:
 class PieceEncoder(dict):
     """Spaced word without its first space -> ids as little-endian 32-bit integers."""
 
-    def __init__(self, vocabulary: PieceVocabulary, max_words: int = 800_000):
+    def __init__(self, vocabulary: PieceVocabulary, max_words: int = 400_000):
         super().__init__()
         self.vocabulary = vocabulary
         self.max_words = max_words
@@ -123,7 +127,7 @@ def piece_ids(text: Column, model: str) -> Column:
     @arrow_udf("array<int>")
     def encode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             encoded = [encoder.encode(text) for text in batch.to_pylist()]
             encoder.check()
             ends = np.cumsum([0, *map(len, encoded)]) // 4
@@ -139,7 +143,7 @@ def piece_text(ids: Column, model: str) -> Column:
     @arrow_udf("string")
     def decode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = piece_vocabulary(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
             yield pa.array([decode(vocabulary, values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])],
                            pa.string())

@@ -22,7 +22,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 class WordIds(dict):
     """word -> its ids as little-endian unsigned 32-bit integers, filled on first use."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
