@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from giftmart.llm.columns import with_computed
 from giftmart.llm.license_rules import BASE_PHRASES, STEMS, Rule, all_rules
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -98,17 +99,17 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     base = F.when(F.col("_gate") & words.rlike("(?<= )(?:" + "|".join(BASE_PHRASES) + ")(?= )"),
                   F.flatten(F.array(*[labelled_starts(words, phrase, label) for phrase, label in BASE_PHRASES.items()])))
     base_labels = F.coalesce(F.array_distinct(F.col("_base.label")), F.array().cast("array<string>"))
-    return (docs.withColumn("_words", spaced_words(F.col("text")))
-            .withColumn("_gate", gate)
-            .withColumns({"_base": base, "_found": detections(words, all_rules() if rules is None else rules)})
-            .withColumn("_kept", surviving(F.col("_found")))
-            .withColumns({
-                "n_words": F.when(words == "  ", 0).otherwise(n_spaces(words) - 1).cast("long"),
-                "n_base": F.coalesce(F.size("_base"), F.lit(0)).cast("long"),
-                "first_word": F.array_min("_base.first").cast("long"),
-                "last_word": F.array_max("_base.first").cast("long"),
-                "base_labels": F.array_join(F.sort_array(base_labels), ","),
-                "labels": F.array_join(F.sort_array(F.array_union(base_labels, F.col("_kept.labels"))), ","),
-                "score": F.greatest(F.coalesce(F.get(F.array(*map(F.lit, CONFIDENCE)), F.col("_kept.best")), F.lit(0.0)),
-                                    F.when(F.size("_base") > 0, CONFIDENCE[-1]).otherwise(0.0))})
-            .drop("_words", "_gate", "_base", "_found", "_kept"))
+    found = (docs.withColumn("_words", spaced_words(F.col("text")))
+             .withColumn("_gate", gate)
+             .withColumns({"_base": base, "_found": detections(words, all_rules() if rules is None else rules)})
+             .withColumn("_kept", surviving(F.col("_found"))))
+    return with_computed(found, {
+        "n_words": F.when(words == "  ", 0).otherwise(n_spaces(words) - 1).cast("long"),
+        "n_base": F.coalesce(F.size("_base"), F.lit(0)).cast("long"),
+        "first_word": F.array_min("_base.first").cast("long"),
+        "last_word": F.array_max("_base.first").cast("long"),
+        "base_labels": F.array_join(F.sort_array(base_labels), ","),
+        "labels": F.array_join(F.sort_array(F.array_union(base_labels, F.col("_kept.labels"))), ","),
+        "score": F.greatest(F.coalesce(F.get(F.array(*map(F.lit, CONFIDENCE)), F.col("_kept.best")), F.lit(0.0)),
+                            F.when(F.size("_base") > 0, CONFIDENCE[-1]).otherwise(0.0))}) \
+        .drop("_words", "_gate", "_base", "_found", "_kept")

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from giftmart.llm.columns import with_computed
 from giftmart.session import run_dir
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -199,6 +200,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
     whole = docs.withColumn("text", F.coalesce("text", F.lit("")))
     cut = (whole.join(drops.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
            .withColumn("_cut", without_lines(F.col("text"), F.col("_dropped"), min_chars)))
-    return (cut.withColumn("n_lines", (1 + F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))).cast("long"))
-            .withColumn("n_dropped", F.col("_cut.n_dropped"))
-            .withColumn("text", F.col("_cut.text")).drop("_cut", "_dropped", "_doc_id"))
+    n_breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    return with_computed(cut, {"n_lines": (1 + n_breaks).cast("long"), "n_dropped": F.col("_cut.n_dropped"),
+                               "text": F.col("_cut.text")}).drop("_cut", "_dropped", "_doc_id")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from giftmart.llm.columns import with_computed
+
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 
@@ -69,10 +71,10 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": repeated_words(words, windows),
     }
-    return (docs.withColumns({"_words": F.array_remove(F.split(text, SPACES), ""),
-                              "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))})
-            .withColumn("_windows", hashed)
-            .withColumns({name: count.cast("long") for name, count in counts.items()})
+    split = (docs.withColumns({"_words": F.array_remove(F.split(text, SPACES), ""),
+                               "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))})
+             .withColumn("_windows", hashed))
+    return (with_computed(split, {name: count.cast("long") for name, count in counts.items()})
             .drop("_words", "_windows", "_lines"))
 
 
