@@ -27,7 +27,8 @@ from giftmart.session import run_dir
 
 BAND = 1.5
 SPARE = 2
-BITMAP_BITS = 512
+# Longs of a bitmap, and the set size from which it is added: small ones say nothing about large sets.
+BITMAPS = [(8, 0), (32, 900), (256, 3500)]
 BOUNDS = np.unique(np.ceil(BAND ** np.arange(1, 100)).astype(np.float64))
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -76,10 +77,14 @@ def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bit i: parity of the number of shingles that fall on it."""
-    at = (shingles >> np.uint64(64 - 9)).astype(np.int64)
-    return np.packbits(np.bincount(at, minlength=BITMAP_BITS).astype(np.uint8) & 1).view(np.int64)
+def bitmaps(shingles: np.ndarray) -> np.ndarray:
+    """One after the other, the bitmaps that suit the set's size. Bit i is the parity of the shingles on it."""
+    found = []
+    for longs, from_size in BITMAPS:
+        if len(shingles) >= from_size:
+            at = (shingles >> np.uint64(32)) % np.uint64(64 * longs)
+            found.append(np.packbits(np.bincount(at.astype(np.int64), minlength=64 * longs).astype(np.uint8) & 1).view(np.int64))
+    return np.concatenate(found)
 
 
 def list_array(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -99,7 +104,7 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 digests = [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.string()),
-                     list_array([tile_keys(s, percent) for s in sets]), list_array([bitmap(s) for s in sets])],
+                     list_array([tile_keys(s, percent) for s in sets]), list_array([bitmaps(s) for s in sets])],
                     names=["doc_id", "n_shingles", "digest", "keys", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -136,8 +141,16 @@ def shared_shingles(left: Column, right: Column) -> Column:
 
 def may_link(percent: int) -> Column:
     """Whether the sizes and bitmaps of sets ``a`` and ``b`` allow the similarity."""
-    differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_BITS // 64))
-    return differing * (100 + percent) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent)
+    allowed = (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent)
+    longs = BITMAPS[0][0]
+    possible = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(longs)) * (100 + percent) <= allowed
+    for more, _ in BITMAPS[1:]:
+        x, y = (F.slice(F.col(f"{side}.bits"), longs + 1, more) for side in "ab")
+        # Where one set has no such bitmap, nothing is known to differ.
+        differing = F.zip_with(x, y, lambda p, q: F.coalesce(F.bit_count(p.bitwiseXOR(q)), F.lit(0)))
+        possible &= F.aggregate(differing, F.lit(0), lambda total, n: total + n) * (100 + percent) <= allowed
+        longs += more
+    return possible
 
 
 def exact_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
@@ -169,13 +182,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketch(docs, words, percent).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-     .agg(F.min("doc_id").alias("set_id"), *(F.any_value(n).alias(n) for n in ("n_shingles", "keys", "bits")))
+     .agg(F.min("doc_id").alias("set_id"), *(F.any_value(n).alias(n) for n in ("n_shingles", "bits")))
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     sizes = sets.select("set_id", "n_shingles", "bits")
 
     in_tile = Window.partitionBy("key").orderBy("set_id")
-    tiles = (sets.select("set_id", F.explode("keys").alias("key"))
+    keys = sketches.join(sets.select("set_id"), F.col("doc_id") == F.col("set_id"), "left_semi")
+    tiles = (keys.select(F.col("doc_id").alias("set_id"), F.explode("keys").alias("key"))
              .select("key", "set_id", F.first("set_id").over(in_tile.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
                      F.lead("set_id").over(in_tile).alias("next")))
     tiles.where("first < set_id or next is not null").drop("next").write.parquet(f"{folder}/tiles")
