@@ -48,9 +48,13 @@ def sentiment_vs_sales(rating_mart: DataFrame, product_sales: DataFrame) -> Data
 
 
 def churn_risk_products(alerts: DataFrame, product_sales: DataFrame) -> DataFrame:
-    """Alerted low-rated products with their total sales, biggest sellers first."""
-    return (alerts.join(product_sales, "Description", "left")
-            .select("Description", "avg_rating", "total_sales")
+    """Alerted low-rated products with their total sales, biggest sellers first.
+
+    Lines without a Description are one product too, so null pairs with null.
+    """
+    same = F.col("alert.Description").eqNullSafe(F.col("sales.Description"))
+    return (alerts.alias("alert").join(product_sales.alias("sales"), same, "left")
+            .select("alert.Description", "avg_rating", "total_sales")
             .orderBy(F.desc_nulls_last("total_sales")))
 
 
@@ -88,7 +92,7 @@ GROUP BY m.rating_category
 
 CHURN_RISK_PRODUCTS_SQL = _insights_sql("""
 SELECT m.Description, m.avg_rating, s.total_sales
-FROM rating_mart m LEFT JOIN product_sales s ON m.Description = s.Description
+FROM rating_mart m LEFT JOIN product_sales s ON m.Description IS NOT DISTINCT FROM s.Description
 WHERE m.avg_rating < 3.5
 ORDER BY s.total_sales DESC NULLS LAST
 """)

@@ -24,6 +24,7 @@ from giftmart.operators.enrich import review_key
 from giftmart.operators.marts import in_date_range, month_text
 from giftmart.operators.reviews import review_millis
 from giftmart.operators.sales import customer_rfm, is_cancellation, known_customer
+from giftmart.session import cut_lineage
 
 # Reviews before this instant (2011-07-01 UTC, epoch ms) train the sentiment model.
 SENTIMENT_SPLIT_MILLIS = 1_309_478_400_000
@@ -61,7 +62,7 @@ def train_sentiment(examples: DataFrame) -> PipelineModel:
 
 def checkpointed_examples(reviews: DataFrame) -> DataFrame:
     """Labelled reviews, written once so training and testing passes reuse them."""
-    return sentiment_examples(reviews).checkpoint(eager=True)
+    return sentiment_examples(reviews).transform(cut_lineage)
 
 
 def sentiment_report(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def customer_segments(lines: DataFrame, reviews: DataFrame, k: int = 4, seed: in
         "log_monetary": F.log1p(F.greatest(F.coalesce("monetary", F.lit(0.0)), F.lit(0.0))),
         "log_reviews": F.log1p("n_reviews"),
         "rating_gap": F.coalesce(F.col("avg_rating_given") - 3.0, F.lit(0.0)),
-    }).checkpoint(eager=True)
+    }).transform(cut_lineage)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_INPUTS, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -174,7 +175,7 @@ def churn_model(examples: DataFrame):
         "log_monetary": F.log1p(F.greatest("monetary", F.lit(0.0))),
         "log_reviews": F.log1p("n_reviews"),
         "rating_given": F.coalesce("avg_rating_given", F.lit(3.0)),
-    }).checkpoint(eager=True)
+    }).transform(cut_lineage)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_INPUTS, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -261,7 +262,7 @@ def forecast_demand(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_S
     the model is then refitted on all months and applied to the next month.
     """
     feats = demand_features(monthly_units(lines, start, end),
-                            product_ratings(lines, reviews, start, end)).checkpoint(eager=True)
+                            product_ratings(lines, reviews, start, end)).transform(cut_lineage)
     known = feats.where(F.col("units").isNotNull())
     last = known.select(F.max("month")).scalar()
 

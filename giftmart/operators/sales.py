@@ -131,7 +131,7 @@ def cancellation_rate_by_product(lines: DataFrame, start: str = DEFAULT_START,
     """Units sold, units cancelled and their ratio per stock code."""
     rows = in_date_range(lines, start, end).where(F.col("StockCode").isNotNull())
     sold = F.when(~is_cancellation() & (F.col("Quantity") > 0), F.col("Quantity"))
-    cancelled = F.when(is_cancellation() & (F.col("Quantity") < 0), -F.col("Quantity"))
+    cancelled = F.when(is_cancellation() & (F.col("Quantity") < 0), -F.col("Quantity").cast("bigint"))
     per_code = rows.groupBy("StockCode").agg(
         F.sum(sold).cast("bigint").alias("sold_units"),
         F.sum(cancelled).cast("bigint").alias("cancelled_units"))

@@ -11,6 +11,7 @@ from giftmart.operators.enrich import join_customer_reviews
 from giftmart.plans.common import (
     clean_lines, joined_rows, static_reviews, target, write_and_reload,
 )
+from giftmart.session import cut_lineage
 
 # Sort column of each mart and whether it sorts descending.
 MART_SORT = {
@@ -57,9 +58,9 @@ def mart_parts(spark: SparkSession, data_dir: str, joined_path: str | None, star
     """
     if joined_path:
         days, products = M.mart_grain(joined_rows(spark, data_dir, joined_path), start, end)
-        return days.checkpoint(eager=True), products.checkpoint(eager=True)
+        return days.transform(cut_lineage), products.transform(cut_lineage)
     parts = M.fanout_parts(clean_lines(spark, data_dir), static_reviews(spark, data_dir),
-                           start, end).checkpoint(eager=True)
+                           start, end).transform(cut_lineage)
     return M.split_parts(parts)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from giftmart import DEFAULT_END, DEFAULT_START
 from giftmart.operators import marts as M
 from giftmart.plans.enrichment import mart_order, mart_summary
+from giftmart.session import cut_lineage
 
 VERSION = "_version"
 STATE = "rating_state"
@@ -82,8 +83,8 @@ def build_marts(spark: SparkSession, joined: DataFrame, base: str, batch_id: str
                 start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Create version 0 of the marts and the rating state from ``joined``."""
     days, state = M.mart_grain(joined, start, end)
-    days = days.checkpoint(eager=True)
-    state = state.checkpoint(eager=True)
+    days = days.transform(cut_lineage)
+    state = state.transform(cut_lineage)
     for name in M.QUANTITY_MARTS:
         _write_version(M.quantity_mart(days, name, ordered=False), f"{base}/{name}", 0)
     _write_version(state, f"{base}/{STATE}", 0)
@@ -103,8 +104,8 @@ def apply_joined_batch(spark: SparkSession, new_rows: DataFrame, base: str, batc
     prev = ledger.agg(F.max("version")).first()[0]
     version = prev + 1
     days, delta_state = M.mart_grain(new_rows, start, end)
-    days = days.checkpoint(eager=True)
-    delta_state = delta_state.checkpoint(eager=True)
+    days = days.transform(cut_lineage)
+    delta_state = delta_state.transform(cut_lineage)
     for name, (key, _, _) in M.QUANTITY_MARTS.items():
         path = f"{base}/{name}"
         merged = _merge(_read_version(spark, path, prev),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library wants; callers that own the session keep theirs.
 RECOMMENDED_CONF = {
@@ -56,3 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/giftmart/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder, so that later steps read it instead of computing it again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
