@@ -22,14 +22,14 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 class WordIds(dict):
     """word -> its ids as little-endian unsigned 32-bit integers, filled on first use."""
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.max_words:
-            self.clear()
+            self.make_room()
         stem = word.rstrip(TAIL)
         if len(stem) < len(word) and stem and stem[-1].lower().isalpha():
             # Letters and the marks after them are split before encoding.
@@ -42,6 +42,14 @@ class WordIds(dict):
         self[word] = ids
         return ids
 
+    def make_room(self) -> None:
+        """Forget words with marks behind them, which are quickly put together again; else all."""
+        marked = [word for word in self if word[-1] in TAIL]
+        if len(marked) < self.max_words // 10:
+            self.clear()
+        for word in marked:
+            self.pop(word, None)
+
     def whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
