@@ -23,6 +23,7 @@ from giftmart.llm.batches import small_batches
 from giftmart.llm.piece_vocabulary import SPACE, PieceVocabulary, piece_vocabulary
 
 SPACED_WORD = re.compile(" *[^ ]+| +")
+MARKS = ".,;:!?*$%&#"
 
 
 def merge(symbols: str, scores: dict[str, float]) -> list[str]:
@@ -61,29 +62,37 @@ class PieceEncoder(dict):
         self.unchecked: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        joined, stem = self.vocabulary.joined, word.rstrip(MARKS)
+        if stem and stem != word and word[len(stem) - 1:len(stem) + 1] not in joined:
+            return self[stem] + self.inner(word[len(stem):])  # quickly put together again, so not kept
+        symbols = SPACE + word.replace(" ", SPACE)
+        cuts = [i for i in range(1, len(symbols)) if symbols[i - 1:i + 1] not in joined]
+        if cuts:
+            ids = b"".join([self[symbols[1:cuts[0]].replace(SPACE, " ")],
+                            *[self.inner(symbols[a:b]) for a, b in zip(cuts, [*cuts[1:], len(symbols)])]])
+        else:
+            ids = self.unchecked[symbols] = self.merged(symbols)
         if len(self) >= self.max_words:
             self.clear()
-        joined, symbols = self.vocabulary.joined, SPACE + word.replace(" ", SPACE)
-        cuts = [i for i in range(1, len(symbols)) if symbols[i - 1:i + 1] not in joined]
-        ids = b"".join([self.stretch(symbols[a:b]) for a, b in zip([0, *cuts], [*cuts, len(symbols)])])
         self[word] = ids
         return ids
 
-    def stretch(self, symbols: str) -> bytes:
-        """Ids of characters between two stable positions."""
+    def inner(self, symbols: str) -> bytes:
+        """Ids of characters that begin and end at stable positions within a text."""
         found = self.stretches.get(symbols)
         if found is None:
             if len(self.stretches) >= self.max_words:
                 self.stretches.clear()
-            ids: list[int] = []
-            for piece in merge(symbols, self.vocabulary.scores):
-                known = self.vocabulary.ids.get(piece)
-                ids += self.fallback(piece) if known is None else [known]
-            found = self.stretches[symbols] = np.asarray(ids, "<i4").tobytes()
-            if symbols[0] == SPACE:
-                self.unchecked[symbols] = found
+            found = self.stretches[symbols] = self.merged(symbols)
         return found
 
+    def merged(self, symbols: str) -> bytes:
+        ids: list[int] = []
+        for piece in merge(symbols, self.vocabulary.scores):
+            known = self.vocabulary.ids.get(piece)
+            ids += self.fallback(piece) if known is None else [known]
+        return np.asarray(ids, "<i4").tobytes()
+
     def fallback(self, character: str) -> list[int]:
         """A character outside the vocabulary: its UTF-8 bytes where the model has byte pieces."""
         byte_ids = self.vocabulary.byte_ids
