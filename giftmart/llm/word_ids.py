@@ -28,28 +28,21 @@ class WordIds(dict):
         self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.max_words:
-            self.make_room()
         stem = word.rstrip(TAIL)
         if len(stem) < len(word) and stem and stem[-1].lower().isalpha():
-            # Letters and the marks after them are split before encoding.
-            ids = self[stem] + self[word[len(stem):]]
-        elif word.isascii() and word.isalpha():
+            # Letters and the marks after them are split before encoding. Quickly put together
+            # again, such words are not kept.
+            return self[stem] + self[word[len(stem):]]
+        if word.isascii() and word.isalpha():
             # A plain word is one unit to the splitter: only lower-casing applies.
             ids = pack_ids([t.id for t in self.tokenizer.model.tokenize(word.lower())])
         else:
             ids = self.whole(word)
+        if len(self) >= self.max_words:
+            self.clear()
         self[word] = ids
         return ids
 
-    def make_room(self) -> None:
-        """Forget words with marks behind them, which are quickly put together again; else all."""
-        marked = [word for word in self if word[-1] in TAIL]
-        if len(marked) < self.max_words // 10:
-            self.clear()
-        for word in marked:
-            self.pop(word, None)
-
     def whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
