@@ -1,6 +1,7 @@
 """Decoding of message payloads (UTF-8 JSON objects) against fixed schemas.
 
-Parsing is permissive: a malformed, empty or null payload yields NULL fields, and a
+A payload must be exactly one JSON value: with text after it, a second value or
+single quotes it is malformed. Parsing is permissive: a malformed, empty or null payload yields NULL fields, and a
 value of the wrong JSON type nulls only its own field. Field names match exactly
 (case-sensitive); extra keys are ignored. For text fields a non-string JSON value
 is kept as its JSON text, so a number ``6`` reads as ``'6'``.
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from giftmart.schemas import FEED_REVIEW, RAW_TRANSACTION, STREAMED_REVIEW, TRANSACTION_FIELDS
 
@@ -19,9 +21,28 @@ def _text(value) -> Column:
     return c.cast("string")
 
 
+def json_value(text: Column, schema: DataType, **options: str) -> Column:
+    """The one JSON value that ``text`` holds, read by ``schema``; NULL if it is malformed.
+
+    Spark's reader stops after the first value. Read as the only element of an array
+    within an object, whatever follows that value is a fault or a second element.
+    """
+    wrapper = StructType([StructField("v", ArrayType(schema))])
+    values = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), wrapper,
+                         {"allowSingleQuotes": "false", **options})["v"]
+    return F.when(F.size(values) == 1, values[0])
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value (false for NULL and blank text)."""
+    boxed = F.concat(F.lit("["), text, F.lit("]"))  # so that a JSON null is a value too
+    values = json_value(boxed, ArrayType(StringType()), allowNonNumericNumbers="false")
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
 def decode_transaction_payload(value="value") -> Column:
     """Struct of the eight raw transaction fields parsed from a payload."""
-    return F.from_json(_text(value), RAW_TRANSACTION)
+    return json_value(_text(value), RAW_TRANSACTION)
 
 
 def transaction_fields_from_payload(value="value") -> list[Column]:
@@ -33,4 +54,4 @@ def transaction_fields_from_payload(value="value") -> list[Column]:
 def decode_review_payload(value="value", images_as_records: bool = False) -> Column:
     """Struct of the ten review fields; images as JSON text unless ``images_as_records``."""
     schema = FEED_REVIEW if images_as_records else STREAMED_REVIEW
-    return F.from_json(_text(value), schema)
+    return json_value(_text(value), schema)

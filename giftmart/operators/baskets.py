@@ -3,8 +3,7 @@
 A basket is the set of distinct, non-empty stock codes of one invoice that is not
 a cancellation. Support counts are exact. Both operators first keep only
 frequent single codes: by downward closure no set with an infrequent member can
-be frequent, and at most ``1 / min_support`` codes can be frequent, which bounds
-the work per basket however large a basket or the catalogue is.
+be frequent, and at most (mean basket size) / ``min_support`` codes can be frequent.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ def _min_count(n_baskets: int, min_support: float) -> int:
 
 
 def frequent_codes(items: DataFrame, n_baskets: int, min_support: float) -> DataFrame:
-    """Codes in at least ``min_support`` of the baskets (at most ``1 / min_support`` rows)."""
+    """Codes in at least ``min_support`` of the baskets."""
     return (items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("n_baskets"))
             .where(F.col("n_baskets") >= _min_count(n_baskets, min_support)))
 
@@ -37,15 +36,14 @@ def frequent_codes(items: DataFrame, n_baskets: int, min_support: float) -> Data
 def product_affinity_pairs(raw: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Unordered code pairs bought together in at least ``min_support`` of the baskets.
 
-    Pairs are formed only among a basket's frequent codes, so a basket yields at
-    most C(1 / min_support, 2) candidate pairs.
+    Pairs are formed only among a basket's frequent codes.
     """
     items = basket_items(raw)
     n_baskets = items.select("InvoiceNo").distinct().count()
     if n_baskets == 0:
         return items.sparkSession.createDataFrame(
             [], "code_a string, code_b string, n_baskets bigint, support double")
-    frequent = F.broadcast(frequent_codes(items, n_baskets, min_support).select("StockCode"))
+    frequent = frequent_codes(items, n_baskets, min_support).select("StockCode")
     kept = items.join(frequent, "StockCode")
     a, b = kept.alias("a"), kept.alias("b")
     pairs = (a.join(b, (F.col("a.InvoiceNo") == F.col("b.InvoiceNo"))
@@ -69,8 +67,7 @@ def frequent_itemsets(raw: DataFrame, min_support: float = 0.05,
     if n_baskets == 0:
         return empty
     min_count = _min_count(n_baskets, min_support)
-    frequent = F.broadcast(frequent_codes(items, n_baskets, min_support).select("StockCode"))
-    # Each basket keeps only its frequent codes, so its array has at most 1 / min_support items.
+    frequent = frequent_codes(items, n_baskets, min_support).select("StockCode")
     baskets = (items.join(frequent, "StockCode")
                .groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items")))
     n_input = baskets.count()

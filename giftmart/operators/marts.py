@@ -9,6 +9,8 @@ from them need not keep that order when read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,13 +119,14 @@ def rating_by_product(joined: DataFrame, start: str = DEFAULT_START, end: str =
 
 
 def mart_grain(joined: DataFrame, start: str = DEFAULT_START,
-               end: str = DEFAULT_END) -> tuple[DataFrame, DataFrame]:
+               end: str = DEFAULT_END,
+               keep: Callable[[DataFrame], DataFrame] = lambda grain: grain) -> tuple[DataFrame, DataFrame]:
     """One pass over in-range joined rows giving the two parts every mart is finished from.
 
     A single aggregate with two grouping sets: (Country, InvoiceDate) with summed
     quantity, and (Description) with rating sum and count. Its size is bounded by
     countries x days plus descriptions, whatever the size of the joined table.
-    Returns (days, products).
+    ``keep`` may store the aggregate before it is split. Returns (days, products).
     """
     rows = in_date_range(joined, start, end).select(
         "Country", "InvoiceDate", "Description", "Quantity",
@@ -133,7 +136,7 @@ def mart_grain(joined: DataFrame, start: str = DEFAULT_START,
              .agg(F.sum("Quantity").cast("bigint").alias("total_quantity"),
                   F.sum("rating").alias("rating_sum"),
                   F.count("rating").alias("review_count"),
-                  F.grouping_id().alias("grouping")))
+                  F.grouping_id().alias("grouping"))).transform(keep)
     days = grain.where(F.col("grouping") == 1).select("Country", "InvoiceDate", "total_quantity")
     products = grain.where(F.col("grouping") == 6).select("Description", "rating_sum", "review_count")
     return days, products

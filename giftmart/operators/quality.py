@@ -59,9 +59,11 @@ def transaction_quality_report(raw: DataFrame) -> DataFrame:
         .alias("n_unreadable"),
         F.count("value").alias("n_distinct"),
     )
-    return report.select("column_name", *[F.col(c).cast("bigint") for c in
-                                          ("n_rows", "n_null", "n_blank", "n_unreadable",
-                                           "n_distinct")])
+    # An empty table has its eight rows too, all of them 0.
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, TRANSACTION_FIELDS))).alias("column_name"))
+    return names.join(report, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                         for c in ("n_rows", "n_null", "n_blank", "n_unreadable", "n_distinct")])
 
 
 def dedupe_transactions(raw: DataFrame) -> DataFrame:

@@ -146,15 +146,20 @@ def cancellation_rate_by_product(lines: DataFrame, start: str = DEFAULT_START,
 
 def quantity_rollup_country_month(lines: DataFrame, start: str = DEFAULT_START,
                                   end: str = DEFAULT_END) -> DataFrame:
-    """Units and sales by (Country, month), per Country, and overall, in one rollup."""
+    """Units and sales by (Country, month), per Country, and overall, in one rollup.
+
+    The overall row is there even if the range holds no line.
+    """
     rows = in_date_range(lines, start, end).withColumn("month", month_text(F.col("InvoiceDate")))
+    overall = lines.sparkSession.range(1).select(F.lit(2).alias("level"))
     return (rows.rollup("Country", "month").agg(
         F.sum("Quantity").cast("bigint").alias("total_quantity"),
         sales_sum().alias("total_sales"),
         F.grouping_id().alias("gid"))
         .select(F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
                 .cast("int").alias("level"),
-                "Country", "month", "total_quantity", "total_sales"))
+                "Country", "month", "total_quantity", "total_sales")
+        .join(overall, "level", "full"))
 
 
 def daily_sales_rolling(lines: DataFrame, start: str = DEFAULT_START,

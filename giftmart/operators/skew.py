@@ -1,124 +1,80 @@
 """Equi-join that splits hot keys instead of sending each to one task.
 
-A hash join sends every row of a key to one task. When one key holds a large
-share of a side (a wholesale customer, a bot reviewer), that task becomes the
-whole job. Here hot keys are found first with a cheap count per key. A key hot
-on the left is split: its left rows spread over ``n`` salt values (by a
-deterministic row hash, so a retried task recomputes the same salts) and its
-right rows are copied once per salt. A key hot only on the right is split on
-the right side and copied on the left. Cold keys join as usual.
-
-The hot-key lists are collected and broadcast as a small table; their size is
-bounded by construction: each is a top-k of at most ``max_hot_keys`` rows, and
-only keys with more rows than one split (``rows_per_split``) qualify. With no
-hot key the plain join runs unchanged. Adaptive execution stays on as a second
-line of defence, and Spark still picks a broadcast join when its size checks allow.
+A hash join makes all pairs of a key in one task. When one key makes a large share of
+them (a wholesale customer, a bot reviewer), that task becomes the whole job. So the
+pairs of every key are counted first, which map-side combining keeps cheap, and a key
+with more pairs than one task should make is dealt over a grid of cells: each left row
+belongs to one row of the grid and each right row to one column (by a deterministic row
+hash, so a retried task deals the same way), and every pair meets in exactly one cell.
+All other keys have a grid of one cell. Keys never matched are dealt over cells as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-_KEY = "__join_key"
-_SALT = "__join_salt"
-_RSPLIT = "__copied"
-_OWN = "__own_splits"
-_OTHER = "__other_splits"
-_RMARK = "__right_present"
+_KEY, _HASH = "__join_key", "__row_hash"
+_ROWS, _COLUMNS = "__grid_rows", "__grid_columns"
+_ROW, _COLUMN = "__grid_row", "__grid_column"
+_FOUND = "__right_present"
 
 
-def hot_keys(df: DataFrame, key: Column, rows_per_split: int, max_hot_keys: int,
-             max_splits: int) -> DataFrame:
-    """The most frequent keys holding more than one split's worth of rows.
+def key_grids(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+              pairs_per_task: int) -> DataFrame:
+    """Grid size (``__grid_rows`` x ``__grid_columns``) of every key that needs more than one cell.
 
-    Returns (``__join_key``, ``splits``), at most ``max_hot_keys`` rows: a
-    distributed top-k over the per-key counts, which map-side combining keeps
-    small. Hot keys beyond the top ``max_hot_keys`` are left to adaptive
-    execution's skew handling.
+    The sides share the split in proportion to their rows, which copies the fewest rows.
     """
-    return (df.select(key.alias(_KEY))
-            .where(F.col(_KEY).isNotNull())
-            .groupBy(_KEY).count()
-            .where(F.col("count") > rows_per_split)
-            .orderBy(F.desc("count"), F.asc(_KEY))
-            .limit(max_hot_keys)
-            .select(_KEY, F.least(F.lit(max_splits),
-                                  F.ceil(F.col("count") / F.lit(rows_per_split))
-                                  ).cast("int").alias("splits")))
-
-
-def _row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[df[c] for c in df.columns])
-
-
-def _collect_hot(df: DataFrame, key: Column, rows_per_split: int, max_hot_keys: int,
-                 max_splits: int) -> dict:
-    """Hot keys and their split counts; at most ``max_hot_keys`` entries reach the driver."""
-    return {r[_KEY]: r["splits"]
-            for r in hot_keys(df, key, rows_per_split, max_hot_keys, max_splits).collect()}
-
-
-def _with_splits(df: DataFrame, key: Column, own_hot: dict, other_hot: dict) -> DataFrame:
-    """``df`` with its join key and, for hot keys, the split counts of both sides.
-
-    The hot keys (at most ``2 * max_hot_keys`` rows) are broadcast as a small table,
-    so each row finds its key by a hash lookup.
-    """
-    keyed = df.withColumn(_KEY, key)
-    schema = StructType([StructField(_KEY, keyed.schema[_KEY].dataType),
-                         StructField(_OWN, IntegerType()), StructField(_OTHER, IntegerType())])
-    rows = [(k, own_hot.get(k), other_hot.get(k)) for k in set(own_hot) | set(other_hot)]
-    table = df.sparkSession.createDataFrame(rows, schema)
-    return keyed.join(F.broadcast(table), _KEY, "left")
+    def counts(df: DataFrame, key: Column, name: str) -> DataFrame:
+        keys = df.select(key.alias(_KEY)).where(F.col(_KEY).isNotNull())
+        return keys.groupBy(_KEY).agg(F.count(F.lit(1)).cast("double").alias(name))
+
+    n_left, n_right, cells = F.coalesce("n_left", F.lit(0.0)), F.coalesce("n_right", F.lit(0.0)), F.col("cells")
+    rows = (F.when(n_right == 0, cells).when(n_left == 0, 1)
+            .otherwise(F.least(cells, F.greatest(F.lit(1), F.round(F.sqrt(cells * n_left / n_right))))))
+    return (counts(left, left_key, "n_left").join(counts(right, right_key, "n_right"), _KEY, "full")
+            .withColumn("cells", F.ceil(F.greatest(n_left * n_right, n_left, n_right) / pairs_per_task))
+            .where(cells > 1)
+            .withColumn(_ROWS, rows.cast("int"))
+            .select(_KEY, _ROWS, F.ceil(cells / F.col(_ROWS)).cast("int").alias(_COLUMNS)))
+
+
+def _dealt(df: DataFrame, key: Column, grids: DataFrame, own: tuple[str, str],
+           other: tuple[str, str]) -> DataFrame:
+    """Rows with their key and cells: one place on the side's own axis, every place on the other."""
+    (size, place), (other_size, other_place) = own, other
+    row_hash = F.xxhash64(*[df[c] for c in df.columns])
+    keyed = df.select("*", key.alias(_KEY), row_hash.alias(_HASH)).join(grids, _KEY, "left")
+    # Rows without a key match nothing, so they may go anywhere.
+    mine = F.when(F.col(_KEY).isNull(), F.col(_HASH)).otherwise(F.coalesce(F.pmod(_HASH, size), F.lit(0)))
+    places = F.sequence(F.lit(0), F.coalesce(other_size, F.lit(1)) - 1)
+    return (keyed.withColumn(place, mine).withColumn(other_place, F.explode(places.cast("array<bigint>")))
+            .drop(_HASH, size))
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                   how: str = "inner", max_hot_keys: int = 1000,
-                   rows_per_split: int = 2_000_000, max_splits: int = 4096) -> DataFrame:
+                   how: str = "inner", pairs_per_task: int = 2_000_000) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``left_key == right_key`` (``inner`` or ``left``).
 
     NULL keys never match. Output columns: all of ``left``, then all of ``right``.
     The result equals a plain join row for row; only the task layout differs.
-    When neither side has a hot key the plain join is used as is.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     shared = set(left.columns) & set(right.columns)
     if shared:
         raise ValueError(f"both sides carry columns {sorted(shared)}; rename one side first")
-    hot_left = _collect_hot(left, left_key, rows_per_split, max_hot_keys, max_splits)
-    hot_right = {k: n for k, n in _collect_hot(right, right_key, rows_per_split, max_hot_keys,
-                                               max_splits).items() if k not in hot_left}
-    if not hot_left and not hot_right:
-        return left.join(right, left_key == right_key, how).select(*left.columns, *right.columns)
-
-    def salted(df: DataFrame, key: Column, own_hot: dict, other_hot: dict) -> DataFrame:
-        """Rows of a side with a salt: spread over its own hot keys' splits,
-        copied once per split for the other side's hot keys, 0 otherwise."""
-        row_hash = _row_hash(df)
-        split = _with_splits(df, key, own_hot, other_hot)
-        own, other = F.col(_OWN), F.col(_OTHER)
-        spread = F.array(F.pmod(row_hash, own).cast("int"))
-        copies = F.sequence(F.lit(0), other - 1)
-        salts = (F.when(own.isNotNull(), spread).when(other.isNotNull(), copies)
-                 .otherwise(F.array(F.lit(0))))
-        return (split.select("*", F.explode(salts).alias(_SALT), other.isNotNull().alias(_RSPLIT))
-                .drop(_OWN, _OTHER))
-
-    lside = salted(left, left_key, hot_left, hot_right)
-    rside = (salted(right, right_key, hot_right, hot_left)
-             .drop(_RSPLIT)
-             .withColumn(_RMARK, F.lit(True))
-             .withColumnRenamed(_KEY, "__right_key").withColumnRenamed(_SALT, "__right_salt"))
-    joined = lside.join(
-        rside,
-        (F.col(_KEY) == F.col("__right_key")) & (F.col(_SALT) == F.col("__right_salt")),
-        how,
-    )
+    grids = key_grids(left, right, left_key, right_key, pairs_per_task)
+    rows, columns = (_ROWS, _ROW), (_COLUMNS, _COLUMN)
+    dealt_left = _dealt(left, left_key, grids, rows, columns)
+    dealt_right = _dealt(right, right_key, grids, columns, rows).drop(_ROWS).withColumn(_FOUND, F.lit(True))
+    names = (_KEY, _ROW, _COLUMN)
+    for name in names:
+        dealt_right = dealt_right.withColumnRenamed(name, f"{name}_right")
+    same_cell = [F.col(name) == F.col(f"{name}_right") for name in names]
+    joined = dealt_left.join(dealt_right, same_cell, how)
     if how == "left":
-        # A left row copied across the salts of a right-hot key finds its matches in
-        # some copies; the copies that found none are not real unmatched rows.
-        joined = joined.where(~F.col(_RSPLIT) | F.col(_RMARK).isNotNull())
+        # Only keys with matches have several columns; a copy whose cell holds none is no unmatched row.
+        joined = joined.where((F.coalesce(_COLUMNS, F.lit(1)) == 1) | F.col(_FOUND).isNotNull())
     return joined.select(*left.columns, *right.columns)

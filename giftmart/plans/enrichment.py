@@ -57,8 +57,7 @@ def mart_parts(spark: SparkSession, data_dir: str, joined_path: str | None, star
     table is checkpointed so the five marts reuse it.
     """
     if joined_path:
-        days, products = M.mart_grain(joined_rows(spark, data_dir, joined_path), start, end)
-        return days.transform(cut_lineage), products.transform(cut_lineage)
+        return M.mart_grain(joined_rows(spark, data_dir, joined_path), start, end, keep=cut_lineage)
     parts = M.fanout_parts(clean_lines(spark, data_dir), static_reviews(spark, data_dir),
                            start, end).transform(cut_lineage)
     return M.split_parts(parts)

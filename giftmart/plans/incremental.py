@@ -7,7 +7,7 @@ inserted, never removed. The rating mart is finished from a per-description
 state (rating sum and count, all descriptions), so a description enters the
 mart when it reaches the minimum number of ratings.
 
-Each merge writes a new version of every table as a partition (``_version``),
+Each merge writes a new version of every table to its own folder (``_version=n``),
 and records the batch id with its version last. A replayed batch id is found in
 that ledger and changes nothing; a crash before the ledger write is repaired by
 re-running the batch, which rewrites the same version.
@@ -31,12 +31,11 @@ STATE = "rating_state"
 LEDGER = "applied_batches"
 
 def _write_version(df: DataFrame, path: str, version: int) -> None:
-    (df.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
 
 
 def _read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(VERSION) == version).drop(VERSION)
+    return spark.read.parquet(f"{path}/{VERSION}={version}")
 
 
 def _ledger(spark: SparkSession, base: str) -> DataFrame | None:
@@ -82,9 +81,7 @@ def summary(spark: SparkSession, base: str, version: int | None = None) -> DataF
 def build_marts(spark: SparkSession, joined: DataFrame, base: str, batch_id: str = "initial",
                 start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Create version 0 of the marts and the rating state from ``joined``."""
-    days, state = M.mart_grain(joined, start, end)
-    days = days.transform(cut_lineage)
-    state = state.transform(cut_lineage)
+    days, state = M.mart_grain(joined, start, end, keep=cut_lineage)
     for name in M.QUANTITY_MARTS:
         _write_version(M.quantity_mart(days, name, ordered=False), f"{base}/{name}", 0)
     _write_version(state, f"{base}/{STATE}", 0)
@@ -103,9 +100,7 @@ def apply_joined_batch(spark: SparkSession, new_rows: DataFrame, base: str, batc
         return summary(spark, base)
     prev = ledger.agg(F.max("version")).first()[0]
     version = prev + 1
-    days, delta_state = M.mart_grain(new_rows, start, end)
-    days = days.transform(cut_lineage)
-    delta_state = delta_state.transform(cut_lineage)
+    days, delta_state = M.mart_grain(new_rows, start, end, keep=cut_lineage)
     for name, (key, _, _) in M.QUANTITY_MARTS.items():
         path = f"{base}/{name}"
         merged = _merge(_read_version(spark, path, prev),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from giftmart.operators.skew import skew_safe_join
+from giftmart.operators.skew import key_grids, skew_safe_join
 
 
 def _sides(spark):
@@ -21,17 +21,22 @@ def _sides(spark):
 def test_split_join_equals_plain_join(spark, how):
     left, right = _sides(spark)
     got = skew_safe_join(left, right, F.col("lk"), F.col("rk"), how,
-                         max_hot_keys=10, rows_per_split=20, max_splits=16)
+                         pairs_per_task=20)
     want = left.join(right, left.lk == right.rk, how)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_hot_keys_are_split(spark):
+    # Made-up rows: 'h' makes 900 pairs, 'r' 1,000, and 'both' 2,500 from 50 rows on either side.
     left, right = _sides(spark)
-    joined = skew_safe_join(left, right, F.col("lk"), F.col("rk"), "inner",
-                            max_hot_keys=10, rows_per_split=20, max_splits=16)
-    plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert "__join_salt" in plan
+    left = left.union(spark.createDataFrame([("both", i) for i in range(50)], left.schema))
+    right = right.union(spark.createDataFrame([("both", i) for i in range(50)], right.schema))
+    grids = {r[0]: (r[1], r[2]) for r in key_grids(left, right, F.col("lk"), F.col("rk"), 100).collect()}
+    assert set(grids) == {"h", "r", "both"}
+    assert grids["both"] == (5, 5)
+    assert grids["h"][0] > grids["h"][1] and grids["r"][0] < grids["r"][1]
+    joined = skew_safe_join(left, right, F.col("lk"), F.col("rk"), pairs_per_task=100)
+    assert joined.where("lk = 'both'").distinct().count() == 2500 == joined.where("lk = 'both'").count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -40,9 +45,9 @@ def test_customer_join_with_split_hot_customers_equals_plain_join(spark, odd_dir
     from giftmart.plans.common import clean_lines, static_reviews
     from tests.helpers import assert_same_multiset, spark_rows
     lines, reviews = clean_lines(spark, odd_dir), static_reviews(spark, odd_dir)
-    split = join_customer_reviews(lines, reviews, how, rows_per_split=300, max_hot_keys=5,
-                                  max_splits=8)
-    assert "__join_salt" in split._jdf.queryExecution().optimizedPlan().toString()
+    grids = key_grids(lines, reviews, F.col("CustomerID"), reviews.user_id.cast("string"), 300)
+    assert grids.count() > 5
+    split = join_customer_reviews(lines, reviews, how, pairs_per_task=300)
     plain = lines.join(reviews, lines.CustomerID == reviews.user_id.cast("string"), how)
     cols = ["InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID", "rating", "asin",
             "user_id", "timestamp"]
