@@ -16,7 +16,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from giftmart.llm.batches import small_batches
@@ -130,41 +130,34 @@ def piece_encoder(model: str) -> PieceEncoder:
     return PieceEncoder(piece_vocabulary(model))
 
 
-def piece_ids(text: Column, model: str) -> Column:
-    """Ids of a text column as array<int> (empty for a null or empty text)."""
+def encode_texts(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
+    """Ids of each text; what is new to the encoder is checked against the library."""
+    encoded = [encoder.encode(text) for text in texts.to_pylist()]
+    encoder.check()
+    ends = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
-    @arrow_udf("array<int>")
-    def encode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = piece_encoder(model)
-        for batch in small_batches(batches):
-            encoded = [encoder.encode(text) for text in batch.to_pylist()]
-            encoder.check()
-            ends = np.cumsum([0, *map(len, encoded)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-
-    return encode_batch(F.coalesce(text, F.lit("")))
 
-
-def piece_text(ids: Column, model: str) -> Column:
-    """Text of a column of ids (empty for null or no ids)."""
-
-    @arrow_udf("string")
-    def decode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = piece_vocabulary(model)
-        for batch in small_batches(batches):
-            values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
-            yield pa.array([decode(vocabulary, values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])],
-                           pa.string())
-
-    return decode_batch(F.coalesce(ids, F.array().cast("array<int>")))
+def decode_ids(vocabulary: PieceVocabulary, ids: pa.ListArray) -> pa.Array:
+    """Text of each list of ids."""
+    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array([decode(vocabulary, values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
 
 def with_pieces(docs: DataFrame, model: str) -> DataFrame:
     """Add ``ids`` (array<int>) and ``decoded``, the text that these ids give back.
 
     Null and empty texts have no ids and decode to an empty text. Columns that already
-    bear these names are replaced; all others are kept.
+    bear these names are replaced; all others are kept. One worker does both, so ids
+    don't travel back to be decoded.
     """
-    return (docs.withColumn("ids", piece_ids(F.col("text"), model))
-            .withColumn("decoded", piece_text(F.col("ids"), model)))
+
+    @arrow_udf("struct<ids array<int>, decoded string>")
+    def code_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = piece_encoder(model)
+        for batch in small_batches(batches):
+            ids = encode_texts(encoder, batch)
+            yield pa.StructArray.from_arrays([ids, decode_ids(encoder.vocabulary, ids)], names=["ids", "decoded"])
+
+    return (docs.withColumn("_coded", code_batch(F.coalesce("text", F.lit(""))))
+            .withColumns({name: F.col(f"_coded.{name}") for name in ("ids", "decoded")}).drop("_coded"))
