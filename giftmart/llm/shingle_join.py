@@ -8,8 +8,9 @@ parity of the shingles that fall on it, so set bits of the exclusive-or are diff
 for certain), and sorted arrays are intersected exactly for what is left.
 
 Equal sets are one set from the start. The sets of a tile are first compared with its
-smallest member only; whatever that links needs no further comparison among itself. Only
-pairs from different groups are compared one by one.
+smallest member only, then those left over with a few members of the tile's largest group;
+whatever that links needs no further comparison among itself. Only pairs from different
+groups are compared one by one.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from giftmart.session import run_dir
 
 BAND = 1.5
 SPARE = 2
+# Members of a tile's largest group that others are compared with, and earlier tiles that a set keeps in mind.
+SAMPLED, REMEMBERED = 8, 12
 # Longs of a bitmap, and the set size from which it is added: small ones say nothing about large sets.
 BITMAPS = [(8, 0), (32, 900), (256, 3500)]
 BOUNDS = np.unique(np.ceil(BAND ** np.arange(1, 100)).astype(np.float64))
@@ -171,6 +174,19 @@ def exact_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int, fol
     return spark.read.parquet(f"{folder}/links")
 
 
+def sampled_pairs(labelled: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of a few members of each tile's largest group with every set outside it.
+
+    Members are chosen by their smallest hashes, so tiles with much the same members agree.
+    """
+    chosen = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id"))["set_id"] for i in range(SAMPLED)])
+    sizes = labelled.groupBy("key", "group").agg(F.count("*").alias("size"), F.array_distinct(chosen).alias("members"))
+    largest = (sizes.groupBy("key").agg(F.max(F.struct("size", "group", "members")).alias("of"), F.count("*").alias("groups"))
+               .where("groups > 1").select("key", F.col("of.group").alias("main"), "of.members"))
+    return (labelled.join(largest, "key").where(F.col("group") != F.col("main"))
+            .select(F.explode("members").alias("a"), F.col("set_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` %.
 
@@ -200,21 +216,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         known = pairs.join(b, "b").join(a, "a")
         return known.select("a", "b", F.struct("of_a.*").alias("x"), F.struct("of_b.*").alias("y"))
 
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        near = candidates(pairs).select(F.struct(F.col("a").alias("id"), "x.*").alias("a"), F.struct(F.col("b").alias("id"), "y.*").alias("b"))
+        possible = near.where(may_link(percent)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        return exact_links(possible, docs, words, percent, f"{folder}/{name}")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        """The sets of all tiles with the group that these links put them in."""
+        groups = connected_components(links).withColumnRenamed("id", "set_id")
+        return tiles.join(groups, "set_id", "left").select("key", "set_id", F.coalesce("component", "set_id").alias("group"))
+
     # Each set against the smallest one it meets anywhere.
-    star = tiles.where("first < set_id").groupBy(F.col("set_id").alias("b")).agg(F.min("first").alias("a"))
-    near = candidates(star).select(F.struct(F.col("a").alias("id"), "x.*").alias("a"), F.struct(F.col("b").alias("id"), "y.*").alias("b"))
-    star_pairs = near.where(may_link(percent)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    links = exact_links(star_pairs, docs, words, percent, f"{folder}/star")
-    groups = connected_components(links)
+    links = linked(tiles.where("first < set_id").groupBy(F.col("set_id").alias("b")).agg(F.min("first").alias("a")), "star")
+    # Sets still outside a tile's largest group against a few of that group's members.
+    links = links.union(linked(sampled_pairs(grouped(links)), "sampled"))
 
     # What is still apart meets pair by pair, in the tiles that hold more than one group.
-    labelled = (tiles.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-                .select("key", "set_id", F.coalesce("component", "set_id").alias("group")))
+    labelled = grouped(links)
     mixed = (labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low < high").select("key"))
-    members = labelled.join(mixed, "key").join(sizes, "set_id")
+    # Similar sets share many tiles. Two that have met in one of the last few need no comparison again.
+    lately = Window.partitionBy("set_id").orderBy("key").rowsBetween(-REMEMBERED, -1)
+    members = (labelled.join(mixed, "key").withColumn("met_in", F.collect_list("key").over(lately))
+               .join(sizes, "set_id"))
     across = (members.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key"))
-                                      & (F.col("a.group") < F.col("b.group")) & may_link(percent))
+                                      & (F.col("a.group") < F.col("b.group")) & may_link(percent)
+                                      & ~F.arrays_overlap("a.met_in", "b.met_in"))
               .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
     links = links.union(exact_links(across, docs, words, percent, f"{folder}/across"))
 
