@@ -27,6 +27,7 @@ from giftmart.session import shared_dir
 
 FEATURES = 256
 TRAINING_DOCS = 20_000
+PLACES = 1 << 53  # documents are drawn by a hash in this range
 MIN_WORDS = 10
 # Beside the shapes: words that equal the next one, and words that the text has used before.
 REPEATED, REUSED = b"= next", b"= earlier"
@@ -136,27 +137,37 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) ->
 def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Weights | None:
     """Fit the labellers on all documents and the scorer on about ``training_docs`` of them.
 
-    Returns None where the votes don't tell two kinds of documents apart.
+    Good and low documents are drawn separately, so that rare ones are learnt from at any
+    table size, and weighted back to their shares of the table. Returns None where the
+    votes on all documents don't tell two kinds apart.
     """
-    found = docs.groupBy(votes_of(F.col("text")).alias("votes")).count().collect()  # at most 3 ^ labellers rows
-    patterns = np.array([row["votes"] for row in found]).reshape(len(found), len(LABELLERS))
-    counts = np.array([row["count"] for row in found], float)
-    decided = (patterns >= 0).any(axis=1)
-    if not decided.any():
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(PLACES))
+    found = (docs.groupBy(votes_of(F.col("text")).alias("votes"))
+             .agg(F.count("*").alias("count"), F.min(place).alias("first")).collect())  # at most 3 ^ labellers rows
+    found = [row for row in found if max(row["votes"]) >= 0]
+    if not found:
         return None
-    posterior, _ = fit_labellers(patterns[decided], counts[decided])
+    patterns, counts, first = (np.array([row[name] for row in found]) for name in ("votes", "count", "first"))
+    posterior, _ = fit_labellers(patterns, counts.astype(float))
+    classes = [posterior <= 0.5, posterior > 0.5]
+    sizes = [int(counts[members].sum()) for members in classes]
+    if not all(sizes):
+        return None
+    # Half of the sample for each class, and what a small class leaves for the other; never none of a class.
+    limits = [max(int(min(1.0, max(training_docs / 2, training_docs - other) / size) * PLACES), int(first[members].min()) + 1)
+              for members, size, other in zip(classes, sizes, reversed(sizes))]
     low_of = F.create_map(*chain.from_iterable(
-        (F.lit(",".join(map(str, pattern))), F.lit(float(p))) for pattern, p in zip(patterns[decided].tolist(), posterior)))
-    shared_dir(docs.sparkSession)
-    share = min(1.0, training_docs / counts.sum())
-    sample = docs.select("text").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        (F.lit(",".join(map(str, pattern))), F.lit(float(p))) for pattern, p in zip(patterns.tolist(), posterior)))
     low = F.try_element_at(low_of, F.array_join(votes_of(F.col("text")).cast("array<string>"), ","))
-    labelled = (sample.select(low.alias("low"), features_of(F.col("text")).alias("values")).where("low is not null")
+    shared_dir(docs.sparkSession)
+    labelled = (docs.where(place < max(limits)).select("text", place.alias("place"), low.alias("low"))
+                .where(F.col("low").isNotNull() & (F.col("place") < F.when(F.col("low") > 0.5, limits[1]).otherwise(limits[0])))
                 .select((F.col("low") > 0.5).cast("double").alias("label"), F.abs(2 * F.col("low") - 1).alias("weight"),
-                        array_to_vector("values").alias("features")).checkpoint())
-    if labelled.select("label").distinct().count() < 2:
-        return None
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30).fit(labelled)
+                        array_to_vector(features_of(F.col("text"))).alias("features")).checkpoint())
+    drawn = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    stands_for = F.when(F.col("label") == 1, sizes[1] / drawn[1.0]).otherwise(sizes[0] / drawn[0.0])
+    model = (LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30)
+             .fit(labelled.withColumn("weight", F.col("weight") * stands_for)))
     return Weights(model.coefficients.toArray(), model.intercept)
 
 

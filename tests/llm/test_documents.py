@@ -1,5 +1,6 @@
 """Rules, licenses, line dedup, near-duplicates, classifier and vector search against brute force."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -105,6 +106,19 @@ def test_classifier_on_held_out_labels(spark, sf01):
     assert np.mean(hits) > 0.97
 
 
+def test_classifier_learns_from_rare_poor_documents(spark):
+    # Prose and junk made up for the test; a draw of 40 from all 2,003 would hold no junk.
+    rng = random.Random(3)
+    words = [a + b + c for a in ("ba", "ko", "mi", "tu") for b in ("ra", "len", "s", "ti") for c in ("", "n", "row", "da")]
+    prose = [" ".join(rng.sample(words, 30)) + "." for _ in range(2000)]
+    junk = [" ".join(rng.choices(["$$$", "##", "BUY", "|>", "NOW"], k=40)) for _ in range(3)]
+    docs = documents(spark, prose + junk)
+    weights = quality_classifier.train(docs, training_docs=40)
+    assert weights is not None
+    judged = quality_classifier.classify(docs, weights).collect()
+    assert {r["doc_id"] for r in judged if not r["accepted"]} == {2000, 2001, 2002}
+
+
 def test_classifier_without_two_kinds(spark):
     judged = quality_classifier.classify(documents(spark, [None, "", "one two"])).collect()
     assert {r["doc_id"]: r["quality"] for r in judged} == {0: 0.0, 1: 0.0, 2: 1.0}
