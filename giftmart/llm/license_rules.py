@@ -20,11 +20,6 @@ class Rule(NamedTuple):
     priority: int
 
 
-# Every match of any rule or base phrase contains one of these, so other texts are passed over.
-# Short identifiers count only in texts that speak of a license.
-STEMS = ("licen", "cc by", "creative commons", "copyright", "reserved", "public domain", "permission",
-         "redistribution", "provided", "spdx")
-
 # Phrases that are always reported.
 BASE_PHRASES = {
     "cc by": "cc-by",
@@ -69,6 +64,14 @@ FAMILIES = [
     ("wtfpl", "do what the", "do what the \\w+ you want to public licen[sc]e", "", ""),
 ]
 
+# Short identifiers that also name other things, such as a product or its releases ("PHP 3"). They count behind
+# "under", before "only", "or later" or "clause", and anywhere in texts that speak of a license or a copyright.
+AMBIGUOUS = {"apache", "epl", "cpl", "afl", "osl", "artistic", "bsl", "psf", "php", "ipl", "rpl", "bsd"}
+
+# Every match of any rule or base phrase contains one of these, so other texts are passed over.
+STEMS = ("licen", "cc by", "creative commons", "copyright", "reserved", "public domain", "permission",
+         "redistribution", "provided", "spdx", *sorted({f" {short}" for _, _, _, short, _ in FAMILIES if short}))
+
 CC_TERMS = {"by": "attribution", "by sa": "attribution sharealike", "by nd": "attribution noderivatives",
             "by nc": "attribution noncommercial", "by nc sa": "attribution noncommercial sharealike",
             "by nc nd": "attribution noncommercial noderivatives"}
@@ -105,7 +108,12 @@ def all_rules() -> list[Rule]:
             rules.append(Rule(keyword, f"{name} {number}", f"{label}-{version}", 1))
             rules.append(Rule(keyword, f"(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?{name} {number}",
                               f"{label}-{version}", 0))
-            rules.append(Rule("licen", f"{short} {number}(?: only| or later)?", f"{label}-{version}", 2))
+            identifier = f"{short}(?: {VERSION}|v ?){spoken(version)}"
+            if short in AMBIGUOUS:
+                rules.append(Rule(f" {short}", f"under (?:the )?(?:terms of (?:the )?)?{identifier}|{identifier} (?:only|or later|clause)",
+                                  f"{label}-{version}", 2))
+            for keyword_of_short in ("licen", "copyright") if short in AMBIGUOUS else (f" {short}",):
+                rules.append(Rule(keyword_of_short, f"{identifier}(?: only| or later)?", f"{label}-{version}", 2))
     for short, name in CC_TERMS.items():
         label = "cc-" + short.replace(" ", "-")
         rules.append(Rule("creative commons", f"creative commons {name}", label, 3))

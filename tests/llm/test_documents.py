@@ -52,6 +52,17 @@ def test_contained_detections_are_suppressed(spark):
     assert len(all_rules()) > 200
 
 
+def test_short_license_identifiers(spark):
+    wanted = {
+        "Released under GPL-3.0-or-later": "gpl-3.0",
+        "Copyright 2020 X, distributed under Apache-2.0": "apache-2.0,copyright",
+        "GPLv2": "gpl-2.0", "see GPLv3.": "gpl-3.0", "LGPLv2.1+": "lgpl-2.1", "MPL 2.0": "mpl-2.0", "BSD-3-Clause": "bsd-3",
+        "PHP 3 came before PHP 4": "", "an example for Apache 2.0.52": "",
+    }
+    found = license_scan.scan_licenses(documents(spark, list(wanted))).collect()
+    assert {list(wanted)[r["doc_id"]]: r["labels"] for r in found} == wanted
+
+
 def line_key(line):
     return re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "", line).translate(LOWER)
 
