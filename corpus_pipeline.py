@@ -7,7 +7,7 @@ so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from giftmart.llm import line_dedup, packing, quality_classifier, quality_rules, shingle_join
 from giftmart.llm.jobs import WORD_VOCABULARY, documents, tokenizer
@@ -25,15 +25,20 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier document holds; documents without any text left go."""
+    """Remove lines that an earlier document holds; documents without any text left go.
+
+    Of rows that share a doc_id, the one with the longest text stays. Rows without one are documents of their own.
+    """
     cut = line_dedup.drop_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = cut.withColumn("n_chars", F.length("text").cast("long")).withColumn("_own", F.when(F.col("doc_id").isNull(), F.expr("uuid()")))
+    same_id = Window.partitionBy("doc_id", "_own").orderBy(F.desc("n_chars"), "text")
+    return cut.withColumn("_copy", F.row_number().over(same_id)).where("_copy = 1").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = shingle_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, and all without an id."""
+    copies = shingle_join.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
