@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from giftmart.llm.batches import small_batches
+from giftmart.llm.caches import ByteCache
 from giftmart.llm.piece_vocabulary import SPACE, PieceVocabulary, piece_vocabulary
 
 SPACED_WORD = re.compile(" *[^ ]+| +")
@@ -51,40 +52,45 @@ def merge(symbols: str, scores: dict[str, float]) -> list[str]:
     return [part for part in parts if part]
 
 
-class PieceEncoder(dict):
+class PieceEncoder(ByteCache):
     """Spaced word without its first space -> ids as little-endian 32-bit integers."""
 
-    def __init__(self, vocabulary: PieceVocabulary, max_words: int = 400_000):
-        super().__init__()
+    def __init__(self, vocabulary: PieceVocabulary, max_bytes: int = 80_000_000):
+        super().__init__(max_bytes)
         self.vocabulary = vocabulary
-        self.max_words = max_words
-        self.stretches: dict[str, bytes] = {}
+        self.stretches = ByteCache(max_bytes // 4)
         self.unchecked: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         joined, stem = self.vocabulary.joined, word.rstrip(MARKS)
-        if stem and stem != word and word[len(stem) - 1:len(stem) + 1] not in joined:
-            return self[stem] + self.inner(word[len(stem):])  # quickly put together again, so not kept
+        if stem and stem != word and word[len(stem) - 1:len(stem) + 1].replace(" ", SPACE) not in joined:
+            return self.assembled(word, stem, [word[len(stem):]])  # quickly put together again, so not kept
+        known = self.recall(word)
+        if known is not None:
+            return known
         symbols = SPACE + word.replace(" ", SPACE)
         cuts = [i for i in range(1, len(symbols)) if symbols[i - 1:i + 1] not in joined]
         if cuts:
-            ids = b"".join([self[symbols[1:cuts[0]].replace(SPACE, " ")],
-                            *[self.inner(symbols[a:b]) for a, b in zip(cuts, [*cuts[1:], len(symbols)])]])
+            ids = self.assembled(word, symbols[1:cuts[0]].replace(SPACE, " "),
+                                 [symbols[a:b] for a, b in zip(cuts, [*cuts[1:], len(symbols)])])
         else:
-            ids = self.unchecked[symbols] = self.merged(symbols)
-        if len(self) >= self.max_words:
-            self.clear()
-        self[word] = ids
+            ids = self.unchecked[word] = self.merged(symbols)
+        self.keep(word, ids)
         return ids
 
-    def inner(self, symbols: str) -> bytes:
-        """Ids of characters that begin and end at stable positions within a text."""
-        found = self.stretches.get(symbols)
-        if found is None:
-            if len(self.stretches) >= self.max_words:
-                self.stretches.clear()
-            found = self.stretches[symbols] = self.merged(symbols)
-        return found
+    def assembled(self, word: str, first: str, others: list[str]) -> bytes:
+        """Ids of a word from its first part and the stretches of characters between its other stable positions."""
+        parts, is_new = [self[first]], False
+        for symbols in others:
+            ids = self.stretches.get(symbols) or self.stretches.recall(symbols)
+            if ids is None:
+                ids, is_new = self.merged(symbols), True
+                self.stretches.keep(symbols, ids)
+            parts.append(ids)
+        whole = b"".join(parts)
+        if is_new:
+            self.unchecked[word] = whole
+        return whole
 
     def merged(self, symbols: str) -> bytes:
         ids: list[int] = []
@@ -108,14 +114,15 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, text.split(" ")))
 
     def check(self) -> None:
-        """Compare what was merged since the last call with the library's own encoding."""
-        if self.unchecked:
-            words = [symbols[1:].replace(SPACE, " ") for symbols in self.unchecked]
-            filled = [(w, ids) for w, ids in zip(words, self.unchecked.values()) if w]
-            for (word, own), theirs in zip(filled, self.vocabulary.library.encode([w for w, _ in filled], num_threads=1)):
-                if own != np.asarray(theirs, "<i4").tobytes():
-                    raise ValueError(f"merging gives other pieces than the library for {word!r}")
-            self.unchecked.clear()
+        """Compare what was merged since the last call with the library's own ids and text."""
+        words = [word for word in self.unchecked if word]
+        if words:
+            library = self.vocabulary.library
+            ids = library.encode(words, num_threads=1)
+            for word, theirs, text in zip(words, ids, library.decode(ids, num_threads=1)):
+                if self.unchecked[word] != np.asarray(theirs, "<i4").tobytes() or decode(self.vocabulary, theirs) != text:
+                    raise ValueError(f"{word!r} has other pieces or another text than with the library")
+        self.unchecked.clear()
 
 
 def decode(vocabulary: PieceVocabulary, ids: list[int]) -> str:

@@ -13,19 +13,20 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from giftmart.llm.caches import ByteCache
+
 ID_BYTES = 4
 TAIL = ".,;:!?*$%&#"
 # str.split() takes these for white space; the tokenizer's \s does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class WordIds(dict):
+class WordIds(ByteCache):
     """word -> its ids as little-endian unsigned 32-bit integers, filled on first use."""
 
-    def __init__(self, path: str, max_words: int = 400_000):
-        super().__init__()
+    def __init__(self, path: str, max_bytes: int = 30_000_000):
+        super().__init__(max_bytes)
         self.tokenizer = Tokenizer.from_file(path)
-        self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(TAIL)
@@ -33,14 +34,15 @@ class WordIds(dict):
             # Letters and the marks after them are split before encoding. Quickly put together
             # again, such words are not kept.
             return self[stem] + self[word[len(stem):]]
+        known = self.recall(word)
+        if known is not None:
+            return known
         if word.isascii() and word.isalpha():
             # A plain word is one unit to the splitter: only lower-casing applies.
             ids = pack_ids([t.id for t in self.tokenizer.model.tokenize(word.lower())])
         else:
             ids = self.whole(word)
-        if len(self) >= self.max_words:
-            self.clear()
-        self[word] = ids
+        self.keep(word, ids)
         return ids
 
     def whole(self, text: str) -> bytes:

@@ -1,6 +1,7 @@
 """Token counts, codecs, files and packing against the tokenizer libraries."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from giftmart.llm import packing, piece_codec, token_counts, token_files
+from giftmart.llm.caches import ByteCache
 from giftmart.llm.jobs import PIECE_MODEL, WORD_VOCABULARY, tokenizer
 from giftmart.llm.piece_vocabulary import piece_vocabulary
 from tests.llm.samples import documents, texts
@@ -105,3 +107,27 @@ def test_evolution_beats_its_first_packing():
 
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer("x.json", "/vocabularies") == os.path.join("/vocabularies", "x.json")
+
+
+def test_spaces_marks_and_code_encode_as_the_library_does(pieces):
+    vocabulary = piece_vocabulary(tokenizer(PIECE_MODEL))
+    encoder = piece_codec.PieceEncoder(vocabulary)
+    fixed = ["x = 1  # comment", "def f():\n    # note\n    return  $x", "  * item", "cost:  $5", "a  & b", " ", "   ", "中文,,  。#"]
+    rng = random.Random(11)
+    parts = [" ", "  ", "   ", "#", "*", "$", "%", "&", ".", ",,", "!?", "a", "x1", "the", "\n", "\t", "for", "中", "é", "😀", "_", "==", "/", "▁"]
+    for text in fixed + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)]:
+        ids = pieces.encode(text)
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == ids, text
+        assert piece_codec.decode(vocabulary, ids) == pieces.decode(ids), text
+    encoder.check()
+
+
+def test_kept_words_stay_within_their_memory():
+    cache = ByteCache(max_bytes=20_000)
+    for i in range(1000):
+        cache.keep(f"word {i}", b"1234")
+        assert cache[f"word {i}"] == b"1234" and len(cache) + len(cache.older) < 130
+        assert (cache.get("word 0") or cache.recall("word 0")) == b"1234"  # in use, so it stays
+    assert cache.recall("word 1") is None
+    cache.keep("x" * 20_000, b"")
+    assert "x" * 20_000 not in cache
