@@ -6,13 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from giftmart.llm import (license_scan, line_dedup, packing, piece_codec, quality_classifier, quality_rules,
-                          shingle_join, token_counts, token_files, vector_search)
+from giftmart.llm import (bit_slices, license_scan, line_dedup, packing, piece_codec, quality_classifier, quality_rules,
+                          shingle_join, token_alignment, token_counts, token_files, vector_search)
 from giftmart.session import run_dir
 from giftmart.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def tokenizer(name: str, folder: str | None = None) -> str:
@@ -84,3 +85,18 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, searched among all."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product with every fiftieth one, searched among all."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return bit_slices.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies fall together in every document, and how common their links are."""
+    files, folder = (tokenizer(BYTE_VOCABULARY), tokenizer(PIECE_MODEL)), run_dir(spark, "token-alignment")
+    of_text = documents(spark, data_dir).select("doc_id", token_alignment.aligned(F.col("text"), *files).alias("of"))
+    digest = F.when(F.col("of.n_a") > 0, F.sha2("of.groups", 256)).otherwise("")
+    of_text.select("doc_id", "of.*", digest.alias("groups_sha256")).drop("groups").write.parquet(folder)
+    return token_alignment.with_link_counts(spark.read.parquet(folder), *files)
