@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from giftmart.llm import (bit_slices, license_scan, line_dedup, packing, piece_codec, quality_classifier, quality_rules,
+from giftmart.llm import (bit_slices, conversation_trie, license_scan, line_dedup, packing, piece_codec, quality_classifier, quality_rules,
                           shingle_join, token_alignment, token_counts, token_files, vector_search)
 from giftmart.session import run_dir
 from giftmart.sources.tables import table_path
@@ -100,3 +100,11 @@ def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(F.col("of.n_a") > 0, F.sha2("of.groups", 256)).otherwise("")
     of_text.select("doc_id", "of.*", digest.alias("groups_sha256")).drop("groups").write.parquet(folder)
     return token_alignment.with_link_counts(spark.read.parquet(folder), *files)
+
+
+def share_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, rebuilt so that neighbours share their opening turns."""
+    folder = run_dir(spark, "conversation-turns")
+    conversations = spark.read.parquet(table_path(data_dir, "conversations"))
+    conversation_trie.ordered_turns(conversations).write.parquet(folder)
+    return conversation_trie.prefix_trie(*conversation_trie.share_openings(spark.read.parquet(folder)))
