@@ -33,7 +33,7 @@ def byte_symbols() -> dict[str, int]:
 class ByteWordIds(ByteCache):
     """word, with the space before it -> its ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, max_bytes: int = 50_000_000):
+    def __init__(self, path: str, max_bytes: int = 36_000_000):
         super().__init__(max_bytes)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings within a text are plain text

@@ -28,7 +28,7 @@ from giftmart.llm.piece_vocabulary import PieceVocabulary, piece_vocabulary
 
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 PORTION_CHARS = 100_000
-CHARS_AT_ONCE = 400_000
+CHARS_AT_ONCE = 200_000
 ALIGNED = "struct<n_a long, n_b long, n_groups long, groups string, links array<int>>"
 
 
@@ -101,13 +101,12 @@ class Aligner:
         self.printed = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
 
     def encoded(self, parts: list[str]) -> tuple[list, list]:
-        """Ids of both sides for each portion, None where their bytes aren't those of the text."""
+        """Ids of both sides for each portion, None where side b changes its bytes."""
         sides = [self.a.encode(" " + part) for part in parts], self.b.library.encode(parts, num_threads=1)
         for i, part in enumerate(parts):
-            whole = (" " + part).encode()
-            for side, surfaces in zip(sides, (self.a.surfaces, self.b.surfaces)):
-                if side[i] is not None and b"".join(map(surfaces.__getitem__, side[i])) != whole:
-                    sides[0][i] = sides[1][i] = None
+            # Side a has an entry for every byte, so only side b can lose some.
+            if b"".join(map(self.b.surfaces.__getitem__, sides[1][i])) != (" " + part).encode():
+                sides[0][i] = sides[1][i] = None
         return sides
 
     def align(self, parts: list[str]) -> list[tuple[int, int, int, str, np.ndarray] | None]:

@@ -8,9 +8,9 @@ are exactly those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from giftmart.llm.caches import ByteCache
@@ -58,7 +58,7 @@ class WordIds(ByteCache):
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
