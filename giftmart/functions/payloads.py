@@ -4,7 +4,7 @@ A payload must be exactly one JSON value: with text after it, a second value or
 single quotes it is malformed. Parsing is permissive: a malformed, empty or null payload yields NULL fields, and a
 value of the wrong JSON type nulls only its own field. Field names match exactly
 (case-sensitive); extra keys are ignored. For text fields a non-string JSON value
-is kept as its JSON text, so a number ``6`` reads as ``'6'``.
+is kept as its JSON text, so a number ``6`` reads as ``'6'`` and ``2.10`` as ``'2.10'``.
 """
 
 from __future__ import annotations
@@ -21,28 +21,47 @@ def _text(value) -> Column:
     return c.cast("string")
 
 
+def _boxed(text: Column, schema: DataType, depth: int, **options: str) -> Column:
+    """``text`` read as the content of nested arrays within an object: NULL, or the values that it holds."""
+    wrapper = StructType([StructField("v", ArrayType(schema))])
+    boxed = F.concat(F.lit('{"v":' + "[" * depth), text, F.lit("]" * depth + "}"))
+    return F.from_json(boxed, wrapper, {"allowSingleQuotes": "false", **options})["v"]
+
+
+def _closes_nothing(text: Column) -> Column:
+    """Whether a text that reads as one value in a box is one: it might end the box and open another.
+
+    What does so in one array is a fault in two, and takes a closing bracket.
+    """
+    return ~text.contains("]") | F.coalesce(F.size(_boxed(text, ArrayType(StringType()), 2)) == 1, F.lit(False))
+
+
 def json_value(text: Column, schema: DataType, **options: str) -> Column:
     """The one JSON value that ``text`` holds, read by ``schema``; NULL if it is malformed.
 
     Spark's reader stops after the first value. Read as the only element of an array
     within an object, whatever follows that value is a fault or a second element.
     """
-    wrapper = StructType([StructField("v", ArrayType(schema))])
-    values = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), wrapper,
-                         {"allowSingleQuotes": "false", **options})["v"]
-    return F.when(F.size(values) == 1, values[0])
+    values = _boxed(text, schema, 1, **options)
+    return F.when((F.size(values) == 1) & _closes_nothing(text), values[0])
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value (false for NULL and blank text)."""
-    boxed = F.concat(F.lit("["), text, F.lit("]"))  # so that a JSON null is a value too
-    values = json_value(boxed, ArrayType(StringType()), allowNonNumericNumbers="false")
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    values = _boxed(text, StringType(), 1, allowNonNumericNumbers="false")
+    return F.coalesce((F.size(values) == 1) & _closes_nothing(text), F.lit(False))
+
+
+def numbers_as_text(text: Column, schema: StructType) -> Column:
+    """A payload with quotes around the numbers of its text fields, which the reader would write anew (2.10 as 2.1)."""
+    names = "|".join(f.name for f in schema if isinstance(f.dataType, StringType))
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
 
 
 def decode_transaction_payload(value="value") -> Column:
     """Struct of the eight raw transaction fields parsed from a payload."""
-    return json_value(_text(value), RAW_TRANSACTION)
+    return json_value(numbers_as_text(_text(value), RAW_TRANSACTION), RAW_TRANSACTION)
 
 
 def transaction_fields_from_payload(value="value") -> list[Column]:
@@ -54,4 +73,4 @@ def transaction_fields_from_payload(value="value") -> list[Column]:
 def decode_review_payload(value="value", images_as_records: bool = False) -> Column:
     """Struct of the ten review fields; images as JSON text unless ``images_as_records``."""
     schema = FEED_REVIEW if images_as_records else STREAMED_REVIEW
-    return json_value(_text(value), schema)
+    return json_value(numbers_as_text(_text(value), schema), schema)

@@ -5,15 +5,18 @@ import json
 import pytest
 
 from giftmart.functions.payloads import is_json, transaction_fields_from_payload
-from giftmart.operators.quality import transaction_quality_report
+from giftmart.operators.quality import decode_transaction_messages, transaction_quality_report
 from giftmart.operators.reviews import validate_review_feed
 from giftmart.operators.sales import quantity_rollup_country_month
 from giftmart.schemas import CLEAN_TRANSACTION, RAW_TRANSACTION
+from giftmart.streaming.ingest import clean_transaction_stream, parse_review_stream
 
 # Made-up payloads: trailing text, two values, repeated keys, single quotes, cut-off text.
 TEXTS = ['{"InvoiceNo":"1"}', '{"InvoiceNo":"1"} oops', '{"InvoiceNo":"1"}{"InvoiceNo":"2"}',
          '{"InvoiceNo":"1"},{"InvoiceNo":"2"}', '{"InvoiceNo":"1","InvoiceNo":"2"}', "{'InvoiceNo':'1'}",
-         '{"InvoiceNo":"1"', '{"InvoiceNo":"1"}]', ' {"InvoiceNo":"1"}\n', "null", "5", "[]", '""', "", " "]
+         '{"InvoiceNo":"1"', '{"InvoiceNo":"1"}]', ' {"InvoiceNo":"1"}\n', "null", "5", "[]", '""', "", " ",
+         '{"InvoiceNo":"1"}],"w":[{"b":2}', '{"InvoiceNo":"1"}]],"w":[[{"b":2}', '{"InvoiceNo":"1"}]},{"v":[{"b":2}',
+         '{"InvoiceNo":"1"}],[{"InvoiceNo":"2"}', '{"InvoiceNo":"a]b","c":[[1]]}', '{"InvoiceNo":"1","Quantity":01}']
 
 
 def parsed(text):
@@ -40,6 +43,21 @@ def test_feed_faults(spark, line, reason):
     assert [r["reason"] for r in found] == ([reason] if reason else [])
 
 
+NUMBERS = ["2.10", "1e2", "-0", "6", "100123.0", "12345678901234567890.50", "0.000"]
+
+
+def test_every_decoder_keeps_the_text_of_numbers(spark):
+    sales = spark.createDataFrame([(f'{{"Quantity": {n},"UnitPrice":{n} ,"Note":"\\"Quantity\\": 1.0,"}}'.encode(),) for n in NUMBERS], "value binary")
+    assert [tuple(r)[3:6:2] for r in sales.select(*transaction_fields_from_payload("value")).collect()] == [(n, n) for n in NUMBERS]
+    messages = sales.selectExpr("'shop.transactions' topic", "0 partition", "cast(monotonically_increasing_id() as long) offset", "value")
+    assert sorted(r["Quantity"] for r in decode_transaction_messages(messages).collect()) == sorted(NUMBERS)
+    priced = clean_transaction_stream(messages).select("UnitPrice").collect()
+    assert sorted(r[0] for r in priced) == sorted(map(float, NUMBERS))
+    reviews = spark.createDataFrame([(f'{{"rating":4.50,"user_id":{n},"images":[{{"small_image_url":"x"}}]}}',) for n in NUMBERS], "value string")
+    rows = parse_review_stream(reviews).collect()
+    assert [(r["user_id"], r["rating"], r["images"]) for r in rows] == [(n, 4.5, '[{"small_image_url":"x"}]') for n in NUMBERS]
+
+
 def test_empty_tables_keep_their_fixed_rows(spark):
     report = transaction_quality_report(spark.createDataFrame([], RAW_TRANSACTION)).collect()
     assert len(report) == 8 and all(r["n_rows"] == 0 for r in report)
