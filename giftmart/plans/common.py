@@ -8,6 +8,7 @@ from giftmart.functions.cleaning import clean_transactions
 from giftmart.operators.enrich import join_customer_reviews
 from giftmart.session import run_dir
 from giftmart.sinks.writers import write_table
+from giftmart.sources.joined import read_joined
 from giftmart.sources.tables import read_invoice_lines, read_product_reviews, read_lake_table
 
 
@@ -25,7 +26,7 @@ def joined_rows(spark: SparkSession, data_dir: str, joined_path: str | None = No
                 fmt: str = "parquet") -> DataFrame:
     """Joined invoice-review rows: the stored joined table if given, else derived from sources."""
     if joined_path:
-        return read_lake_table(spark, joined_path, fmt)
+        return read_joined(spark, joined_path, fmt, by_month=True)
     return join_customer_reviews(clean_lines(spark, data_dir), static_reviews(spark, data_dir))
 
 

@@ -17,18 +17,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from giftmart import DEFAULT_END, DEFAULT_START
 from giftmart.operators import marts as M
+from giftmart.plans.common import joined_rows, target
 from giftmart.plans.enrichment import mart_order, mart_summary
 from giftmart.session import cut_lineage
+from giftmart.sources.tables import read_if_any
 
 VERSION = "_version"
 STATE = "rating_state"
 LEDGER = "applied_batches"
+APPLIED = StructType([StructField("batch_id", StringType()), StructField("version", IntegerType())])
+
 
 def _write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
@@ -39,10 +43,8 @@ def _read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, base: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{base}/{LEDGER}")
-    except AnalysisException:
-        return None
+    ledger = read_if_any(spark, f"{base}/{LEDGER}", APPLIED)
+    return None if ledger.isEmpty() else ledger
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
@@ -68,7 +70,7 @@ def _merge(current: DataFrame, delta: DataFrame, key: str, measures: list[str])
 
 
 def _record(spark: SparkSession, base: str, batch_id: str, version: int) -> None:
-    (spark.createDataFrame([(batch_id, version)], "batch_id string, version int")
+    (spark.createDataFrame([(batch_id, version)], APPLIED)
      .write.mode("append").parquet(f"{base}/{LEDGER}"))
 
 
@@ -115,3 +117,12 @@ def apply_joined_batch(spark: SparkSession, new_rows: DataFrame, base: str, batc
     _write_version(rating, f"{base}/rating_by_product", version)
     _record(spark, base, batch_id, version)
     return summary(spark, base, version)
+
+
+def run_incremental_mart_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build the marts from the backfilled joined rows, then fold in what the enrich stream appended."""
+    from giftmart.streaming.enrich import run_enrich_transactions
+    base = target(spark, "incremental_marts", out)
+    if current_version(spark, base) is None:
+        build_marts(spark, joined_rows(spark, data_dir), base)
+    return apply_joined_batch(spark, run_enrich_transactions(spark, data_dir), base, batch_id="streamed")

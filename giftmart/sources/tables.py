@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,6 +17,19 @@ def read_lake_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.format(fmt).load(path)
 
 
+def read_if_any(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """A lake table, or no rows where none has been written yet. Any other fault is raised."""
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":  # a folder without files has no schema of its own
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "DELTA_TABLE_NOT_FOUND"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported invoice lines: eight text fields as the CSV reader yields them."""
     return spark.read.parquet(table_path(data_dir, "invoice_lines"))
