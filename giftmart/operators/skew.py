@@ -4,9 +4,12 @@ A hash join makes all pairs of a key in one task. When one key makes a large sha
 them (a wholesale customer, a bot reviewer), that task becomes the whole job. So the
 pairs of every key are counted first, which map-side combining keeps cheap, and a key
 with more pairs than one task should make is dealt over a grid of cells: each left row
-belongs to one row of the grid and each right row to one column (by a deterministic row
-hash, so a retried task deals the same way), and every pair meets in exactly one cell.
-All other keys have a grid of one cell. Keys never matched are dealt over cells as well.
+belongs to one row of the grid and each right row to one column, and every pair meets in
+exactly one cell. Rows are dealt by their content and their input partition, so that equal rows part
+and a retried task deals the same way. Keys never matched are dealt over cells as well.
+
+Only the heaviest keys get a grid, so the list of them is small and both sides look it up without
+a shuffle. Any other key makes at most one in ``MOST_GRIDS`` of all pairs.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY, _HASH = "__join_key", "__row_hash"
+MOST_GRIDS = 10_000
+_KEY = "__join_key"
 _ROWS, _COLUMNS = "__grid_rows", "__grid_columns"
 _ROW, _COLUMN = "__grid_row", "__grid_column"
-_FOUND = "__right_present"
+_FOUND, _PART = "__right_present", "__input_partition"
 
 
 def key_grids(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
@@ -35,7 +39,7 @@ def key_grids(left: DataFrame, right: DataFrame, left_key: Column, right_key: Co
             .otherwise(F.least(cells, F.greatest(F.lit(1), F.round(F.sqrt(cells * n_left / n_right))))))
     return (counts(left, left_key, "n_left").join(counts(right, right_key, "n_right"), _KEY, "full")
             .withColumn("cells", F.ceil(F.greatest(n_left * n_right, n_left, n_right) / pairs_per_task))
-            .where(cells > 1)
+            .where(cells > 1).orderBy(F.desc("cells")).limit(MOST_GRIDS)
             .withColumn(_ROWS, rows.cast("int"))
             .select(_KEY, _ROWS, F.ceil(cells / F.col(_ROWS)).cast("int").alias(_COLUMNS)))
 
@@ -44,13 +48,12 @@ def _dealt(df: DataFrame, key: Column, grids: DataFrame, own: tuple[str, str],
            other: tuple[str, str]) -> DataFrame:
     """Rows with their key and cells: one place on the side's own axis, every place on the other."""
     (size, place), (other_size, other_place) = own, other
-    row_hash = F.xxhash64(*[df[c] for c in df.columns])
-    keyed = df.select("*", key.alias(_KEY), row_hash.alias(_HASH)).join(grids, _KEY, "left")
+    keyed = df.select("*", key.alias(_KEY), F.spark_partition_id().alias(_PART)).join(F.broadcast(grids), _KEY, "left")
     # Rows without a key match nothing, so they may go anywhere.
-    mine = F.when(F.col(_KEY).isNull(), F.col(_HASH)).otherwise(F.coalesce(F.pmod(_HASH, size), F.lit(0)))
-    places = F.sequence(F.lit(0), F.coalesce(other_size, F.lit(1)) - 1)
-    return (keyed.withColumn(place, mine).withColumn(other_place, F.explode(places.cast("array<bigint>")))
-            .drop(_HASH, size))
+    mine = (F.when(F.col(_KEY).isNull(), F.col(_PART))
+            .when(F.col(size) > 1, F.pmod(F.xxhash64(_PART, *[df[c] for c in df.columns]), size)).otherwise(0))
+    places = F.when(F.col(other_size) > 1, F.sequence(F.lit(0), F.col(other_size) - 1)).otherwise(F.array(F.lit(0)))
+    return keyed.withColumn(place, mine).withColumn(other_place, F.explode(places)).drop(_PART, size)
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from giftmart.plans.common import (
     clean_lines, joined_rows, static_reviews, target, write_and_reload,
 )
 from giftmart.session import cut_lineage
+from giftmart.sinks.writers import save_catalog_table
 
 # Sort column of each mart and whether it sorts descending.
 MART_SORT = {
@@ -144,3 +147,22 @@ def run_refresh_marts(spark: SparkSession, data_dir: str, joined_path: str | Non
     """Rebuild the five marts in one run and report rows and totals per mart."""
     days, products = mart_parts(spark, data_dir, joined_path, start, end)
     return refresh_marts(spark, days, products, target(spark, "marts", out))
+
+
+def mart_rows(name: str, mart: DataFrame) -> DataFrame:
+    """Rows of any mart in one layout: its name, the group as text, and its values (NULL where it has none)."""
+    values = {"total_quantity": "bigint", "avg_rating": "double", "review_count": "bigint", "rating_category": "string"}
+    label = next(c for c in mart.columns if c not in values)
+    return mart.select(F.lit(name).alias("mart"), F.col(label).cast("string").alias("label"),
+                       *[(F.col(v) if v in mart.columns else F.lit(None)).cast(kind).alias(v) for v, kind in values.items()])
+
+
+def run_load_mart_tables(spark: SparkSession, data_dir: str, database: str = "default", joined_path: str | None = None,
+                         out: str | None = None, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Save the five marts as catalogue tables of their names, for dashboards, and return all their rows."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    folder, loaded = target(spark, "mart_tables", out), []
+    for name, mart in M.marts_from_parts(*mart_parts(spark, data_dir, joined_path, start, end), ordered=False).items():
+        save_catalog_table(mart, f"`{database}`.{name}", f"{folder}/{name}")
+        loaded.append(mart_rows(name, spark.table(f"`{database}`.{name}")))
+    return reduce(DataFrame.unionByName, loaded)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from giftmart.operators import skew
 from giftmart.operators.skew import key_grids, skew_safe_join
 
 
@@ -52,3 +53,13 @@ def test_customer_join_with_split_hot_customers_equals_plain_join(spark, odd_dir
     cols = ["InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "CustomerID", "rating", "asin",
             "user_id", "timestamp"]
     assert_same_multiset(spark_rows(split.select(cols)), spark_rows(plain.select(cols)))
+
+
+def test_equal_rows_of_a_hot_key_are_split(spark):
+    left = spark.createDataFrame([("h", 1)] * 1000, "lk string, lv int").repartition(8)  # made-up equal lines
+    right = spark.createDataFrame([("h", 1)] * 10, "rk string, rv int")
+    grids = key_grids(left, right, F.col("lk"), F.col("rk"), 100)
+    own, other = (skew._ROWS, skew._ROW), (skew._COLUMNS, skew._COLUMN)
+    dealt = skew._dealt(left, F.col("lk"), grids, own, other).groupBy(skew._ROW).count().collect()
+    assert len(dealt) >= 5 and max(r["count"] for r in dealt) < 600 * grids.first()[skew._COLUMNS]
+    assert skew_safe_join(left, right, F.col("lk"), F.col("rk"), pairs_per_task=100).count() == 10_000
