@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from giftmart.llm.columns import with_computed
+from giftmart.llm.columns import beside_own_columns, with_computed
 from giftmart.llm.license_rules import BASE_PHRASES, STEMS, Rule, all_rules
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -86,13 +86,15 @@ def surviving(found: Column) -> Column:
     return F.aggregate(F.sort_array(found), start, step)
 
 
+@beside_own_columns
 def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """Find license phrases in documents.
 
     Adds n_words, n_base (places of base phrases), first_word and last_word (their smallest
     and largest start; null if there are none), base_labels and labels (distinct, sorted,
     comma-joined; base labels are never suppressed) and score, 0 to 1. A null or empty text
-    has no words and no labels. Columns of the same names are replaced.
+    has no words and no labels. Repeated rows are scanned each for itself, an empty table stays empty.
+    Columns of the same names are replaced, all others kept.
     """
     words = F.col("_words")
     gate = reduce(Column.__or__, [F.contains(words, F.lit(stem)) for stem in STEMS])

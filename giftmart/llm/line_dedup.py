@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from giftmart.llm.columns import with_computed
+from giftmart.llm.columns import beside_own_columns, with_computed
 from giftmart.session import run_dir
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -173,6 +173,7 @@ def without_lines(text: Column, dropped: Column, min_chars: int) -> Column:
     return run(text, dropped)
 
 
+@beside_own_columns
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
     """Keep a line that several documents hold only in the one with the smallest doc_id.
 
@@ -180,7 +181,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
     characters always stay. ``text`` becomes the remaining lines, and ``n_lines`` (before)
     and ``n_dropped`` are added. A null text counts as one empty line and becomes an empty
     text. Lines repeated within one document only stay, rows that share a doc_id count as
-    one document, and rows without doc_id are left as they are.
+    one document, and rows without doc_id are left as they are. An empty table stays empty. Columns named
+    as the added ones are replaced, all others kept.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "line-dedup")
     hash_lines(docs, min_chars).write.parquet(f"{folder}/lines")
@@ -191,9 +193,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
     repeated = spark.read.parquet(f"{folder}/repeated")
     n_shards = 1 + repeated.count() // SHARD_LINES
     shard = F.pmod("hash", F.lit(n_shards)).alias("shard")
-    (repeated.groupBy(shard)
-     .agg(F.collect_list(F.struct("hash", "fingerprint", "n_docs", "first_doc")).alias("lines"),
-          (1 + F.floor(F.sum("n_docs") / PROBES_PER_COPY)).cast("long").alias("copies"))
+    # All lines are looked up, not only the repeated ones.
+    probes = lines.groupBy(shard).agg((1 + F.floor(F.count("*") / PROBES_PER_COPY)).cast("long").alias("copies"))
+    (repeated.groupBy(shard).agg(F.collect_list(F.struct("hash", "fingerprint", "n_docs", "first_doc")).alias("lines")).join(probes, "shard")
      .select("shard", "copies", shard_arrays(F.col("lines")).alias("arrays")).write.parquet(f"{folder}/shards"))
     found = probe(lines.select("*", shard), spark.read.parquet(f"{folder}/shards"), min_docs)
     drops = found.groupBy("doc_id").agg(F.collect_list("hash").alias("_dropped"))

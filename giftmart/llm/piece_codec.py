@@ -21,6 +21,7 @@ from pyspark.sql.functions import arrow_udf
 
 from giftmart.llm.batches import small_batches
 from giftmart.llm.caches import ByteCache
+from giftmart.llm.columns import beside_own_columns
 from giftmart.llm.piece_vocabulary import SPACE, PieceVocabulary, piece_vocabulary
 
 SPACED_WORD = re.compile(" *[^ ]+| +")
@@ -151,11 +152,12 @@ def decode_ids(vocabulary: PieceVocabulary, ids: pa.ListArray) -> pa.Array:
     return pa.array([decode(vocabulary, values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
 
+@beside_own_columns
 def with_pieces(docs: DataFrame, model: str) -> DataFrame:
     """Add ``ids`` (array<int>) and ``decoded``, the text that these ids give back.
 
     Null and empty texts have no ids and decode to an empty text. Columns that already
-    bear these names are replaced; all others are kept. One worker does both, so ids
+    bear these names are replaced; all others are kept. Repeated rows are encoded each for itself, and an empty table stays empty. One worker does both, so ids
     don't travel back to be decoded.
     """
 

@@ -175,7 +175,8 @@ def classify(docs: DataFrame, weights: Weights | None = None) -> DataFrame:
     """Add ``quality`` (0 to 1) and ``accepted`` (0.5 or more), training first if no weights are given.
 
     A null or blank text has quality 0. Where the votes don't tell two kinds of documents
-    apart, every other text has quality 1. Columns of these names are replaced.
+    apart, as in an empty table, every other text has quality 1. Equal texts have equal quality. Columns
+    of these names are replaced, all others kept.
     """
     weights = weights or train(docs)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from giftmart.llm.columns import with_computed
+from giftmart.llm.columns import beside_own_columns, with_computed
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -93,12 +93,14 @@ def failed_rules(thresholds: list[tuple]) -> Column:
     return F.array_compact(F.array(*failed))
 
 
+@beside_own_columns
 def apply_rules(docs: DataFrame, thresholds: list[tuple] | None = None) -> DataFrame:
     """Judge documents: adds the measures, ``base_failed``, ``failed_rules`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated three-word
     windows. ``kept`` needs all rules of the table besides. A null or empty text has no
-    words and fails. Columns of the same names are replaced, all others kept.
+    words and fails. Repeated rows are judged each for itself, an empty table stays empty. Columns of
+    the same names are replaced, all others kept.
     """
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (with_measures(docs)

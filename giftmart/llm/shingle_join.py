@@ -69,11 +69,12 @@ def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         most = int(BOUNDS[band]) - 1  # of the smaller set of a pair
         differing = (100 - percent) * (most + most * 100 // percent) // (100 + percent)
         if differing:
-            segments = differing + 1 + SPARE
+            spare = SPARE + differing // 3
+            segments = differing + 1 + spare
             edges = (np.arange(1, segments, dtype=np.float64) * (2.0 ** 64 / segments)).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
             filled = np.flatnonzero(np.diff(cuts))
-            if segments - len(filled) > SPARE:
+            if segments - len(filled) > spare:
                 filled = np.arange(segments)  # so many empty ones may be all that two sets share
             content = sums[cuts[filled + 1]] - sums[cuts[filled]]
             keys.append(scramble(content + filled.astype(np.uint64) * ODD[1] + np.array([band], np.uint64) * ODD[2]))
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that a document reaches
     through links. Null, empty and blank texts have no shingles and stay alone. ``doc_id``
-    must be unique; a row without one belongs to no group (null component_id).
+    must be unique; a row without one belongs to no group (null component_id). An empty table gives no rows.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
     sketch(docs, words, percent).write.parquet(f"{folder}/sketches")

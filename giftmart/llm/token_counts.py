@@ -93,7 +93,7 @@ def with_token_counts(docs: DataFrame, model: str, limit: int = 4096) -> DataFra
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
     A null or empty text has 0 bytes and 0 tokens. Repeated rows are counted each for
-    itself; columns that already bear these names are replaced.
+    itself, and an empty table stays empty; columns that already bear these names are replaced.
     """
     return (docs.withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long"))
             .withColumn("n_tokens", token_count(F.col("text"), model))

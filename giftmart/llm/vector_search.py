@@ -98,7 +98,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     Both tables have vec_id and embedding. Returns query_id, rank (from 1), vec_id and score,
     the exact distance; ties go to the smaller vec_id. Vectors that are null, zero or hold
-    null or non-finite components take no part; only vectors of equal length are compared.
+    null or non-finite components take no part; only vectors of equal length are compared. A vec_id
+    should occur once; without vectors or queries there are no rows.
     Queries come in blocks, each of which meets every block of vectors once.
     """
     spark = vectors.sparkSession
