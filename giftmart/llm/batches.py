@@ -12,3 +12,4 @@ def small_batches(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()  # the worker waits for its next task, maybe for long

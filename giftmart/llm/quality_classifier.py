@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from giftmart.llm.batches import small_batches
+from giftmart.llm.columns import with_computed
 from giftmart.session import shared_dir
 
 FEATURES = 256
@@ -108,11 +109,14 @@ def votes_of(text: Column) -> Column:
     return run(F.coalesce(text, F.lit("")))
 
 
-def features_of(text: Column) -> Column:
-    @arrow_udf("array<double>")
+def examples_of(text: Column) -> Column:
+    """Votes and features of a text, by one worker."""
+    @arrow_udf("struct<votes array<int>, features array<double>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in small_batches(batches):
-            yield pa.array([features(word_shapes(text)) for text in batch.to_pylist()], pa.list_(pa.float64()))
+            shapes = [word_shapes(text) for text in batch.to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array(map(votes, shapes), pa.list_(pa.int32())),
+                                              pa.array(map(features, shapes), pa.list_(pa.float64()))], names=["votes", "features"])
 
     return run(F.coalesce(text, F.lit("")))
 
@@ -158,12 +162,13 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Weights | None
               for members, size, other in zip(classes, sizes, reversed(sizes))]
     low_of = F.create_map(*chain.from_iterable(
         (F.lit(",".join(map(str, pattern))), F.lit(float(p))) for pattern, p in zip(patterns.tolist(), posterior)))
-    low = F.try_element_at(low_of, F.array_join(votes_of(F.col("text")).cast("array<string>"), ","))
+    low = F.try_element_at(low_of, F.array_join(F.col("of.votes").cast("array<string>"), ","))
     shared_dir(docs.sparkSession)
-    labelled = (docs.where(place < max(limits)).select("text", place.alias("place"), low.alias("low"))
-                .where(F.col("low").isNotNull() & (F.col("place") < F.when(F.col("low") > 0.5, limits[1]).otherwise(limits[0])))
+    drawn = docs.where(place < max(limits)).select(place.alias("place"), "text")
+    examples = with_computed(drawn, {"of": examples_of(F.col("text"))}).withColumn("low", low)
+    labelled = (examples.where(F.col("low").isNotNull() & (F.col("place") < F.when(F.col("low") > 0.5, limits[1]).otherwise(limits[0])))
                 .select((F.col("low") > 0.5).cast("double").alias("label"), F.abs(2 * F.col("low") - 1).alias("weight"),
-                        array_to_vector(features_of(F.col("text"))).alias("features")).checkpoint())
+                        array_to_vector(F.col("of.features")).alias("features")).checkpoint())
     drawn = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     stands_for = F.when(F.col("label") == 1, sizes[1] / drawn[1.0]).otherwise(sizes[0] / drawn[0.0])
     model = (LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30)
