@@ -95,7 +95,7 @@ def invoice_summary(lines: DataFrame) -> DataFrame:
             .withColumn("is_cancellation", is_cancellation()))
 
 
-def _purchases(lines: DataFrame, start: str, end: str) -> DataFrame:
+def purchases(lines: DataFrame, start: str, end: str) -> DataFrame:
     """In-range, non-cancelled lines of known customers."""
     return in_date_range(lines, start, end).where(~is_cancellation() & known_customer())
 
@@ -104,7 +104,7 @@ def customer_rfm(lines: DataFrame, start: str = DEFAULT_START, end: str = DEFAUL
                  reference_date: str | None = None) -> DataFrame:
     """Recency (days to the reference date), frequency (invoices) and monetary value."""
     ref = F.lit(reference_date).cast("date") if reference_date else F.date_add(F.lit(end).cast("date"), 1)
-    return (_purchases(lines, start, end).groupBy("CustomerID").agg(
+    return (purchases(lines, start, end).groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("last_date"),
         F.countDistinct("InvoiceNo").alias("frequency"),
         sales_sum().alias("monetary"))
@@ -188,7 +188,7 @@ def daily_sales_rolling(lines: DataFrame, start: str = DEFAULT_START,
 def cohort_retention(lines: DataFrame, start: str = DEFAULT_START,
                      end: str = DEFAULT_END) -> DataFrame:
     """Active customers per (first-purchase month, months since), with cohort sizes."""
-    buys = (_purchases(lines, start, end)
+    buys = (purchases(lines, start, end)
             .select("CustomerID", F.trunc("InvoiceDate", "month").alias("m"))
             .distinct())
     first = buys.groupBy("CustomerID").agg(F.min("m").alias("cohort_m"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftmart import DEFAULT_END, DEFAULT_START
-from giftmart.operators import insights, quality, reviews as R, sales
+from giftmart.operators import history, insights, loyalty, quality, review_text, reviews as R, sales
 from pyspark.sql import functions as F
 
 from giftmart.operators.marts import fanout_products, finish_rating_mart
@@ -223,3 +223,37 @@ def run_join_fanout_by_customer(spark: SparkSession, data_dir: str) -> DataFrame
     """Per matched customer, lines, reviews and joined rows of the customer join."""
     return quality.join_fanout_by_customer(clean_lines(spark, data_dir),
                                            static_reviews(spark, data_dir))
+
+
+# What customers do next, and what they write ------------------------------------------
+
+def run_match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled line with the sale it reverses, and the days between."""
+    return loyalty.match_cancellations(clean_lines(spark, data_dir))
+
+
+def run_repeat_purchase_rate(spark: SparkSession, data_dir: str, within_days: int = loyalty.WITHIN_DAYS) -> DataFrame:
+    """Per stock code, the share of buyers who bought it again soon."""
+    return loyalty.repeat_purchase_rate(clean_lines(spark, data_dir), within_days)
+
+
+def run_repurchase_after_review(spark: SparkSession, data_dir: str,
+                                within_days: int = loyalty.WITHIN_DAYS) -> DataFrame:
+    """Per star rating, the share of reviewing customers who buy again soon."""
+    return loyalty.repurchase_after_review(clean_lines(spark, data_dir), static_reviews(spark, data_dir), within_days)
+
+
+def run_customer_month_features(spark: SparkSession, data_dir: str,
+                                within_days: int = loyalty.WITHIN_DAYS) -> DataFrame:
+    """What was known of each customer at every month's end, and whether they bought again."""
+    return history.customer_month_features(clean_lines(spark, data_dir), static_reviews(spark, data_dir), within_days)
+
+
+def run_review_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews with markup, emoji or very short text per month."""
+    return review_text.review_text_quality(R.parse_review_feed(read_review_feed(spark, data_dir)))
+
+
+def run_low_rating_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words by how strongly they go with low-rated reviews."""
+    return review_text.low_rating_words(static_reviews(spark, data_dir))

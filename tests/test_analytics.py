@@ -2,7 +2,7 @@
 
 import pytest
 
-from giftmart.operators import insights, quality, reviews, sales
+from giftmart.operators import history, insights, loyalty, quality, review_text, reviews, sales
 from giftmart.plans import analytics as A
 from tests.helpers import assert_same_multiset, duck, duck_rows, spark_rows
 
@@ -36,6 +36,12 @@ CASES = [
     (A.run_product_description_variants, quality.PRODUCT_DESCRIPTION_VARIANTS_SQL, None),
     (A.run_review_coverage_by_country, quality.REVIEW_COVERAGE_BY_COUNTRY_SQL, None),
     (A.run_join_fanout_by_customer, quality.JOIN_FANOUT_BY_CUSTOMER_SQL, None),
+    (A.run_match_cancellations, loyalty.MATCH_CANCELLATIONS_SQL, None),
+    (A.run_repeat_purchase_rate, loyalty.REPEAT_PURCHASE_RATE_SQL, None),
+    (A.run_repurchase_after_review, loyalty.REPURCHASE_AFTER_REVIEW_SQL, None),
+    (A.run_customer_month_features, history.CUSTOMER_MONTH_FEATURES_SQL, None),
+    (A.run_review_text_quality, review_text.REVIEW_TEXT_QUALITY_SQL, None),
+    (A.run_low_rating_words, review_text.LOW_RATING_WORDS_SQL, None),
 ]
 
 
