@@ -142,7 +142,6 @@ def pack_blocks(pieces: DataFrame, n_blocks: int, capacity: int, first_id: int)
     blocks = (pieces.groupBy(F.pmod(F.xxhash64("piece_key"), F.lit(n_blocks)).alias("block"))
               .agg(F.sort_array(F.collect_list(F.struct("length", "piece_key")), asc=False).alias("items")))
     islands = (blocks.withColumn("island", F.explode(F.array(*map(F.lit, range(ISLANDS)))))
-               .repartition(min(10_000, n_blocks * ISLANDS), "block", "island")
                .withColumn("packings", F.array().cast("array<array<int>>")))
     ring = Window.partitionBy("block").orderBy("island")
     around = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -152,7 +151,8 @@ def pack_blocks(pieces: DataFrame, n_blocks: int, capacity: int, first_id: int)
             migrant = F.coalesce(F.lag(best).over(ring), F.last(best).over(around))
             islands = islands.withColumn("packings", F.array_distinct(F.concat(F.array(migrant), "packings")))
         seed = F.xxhash64("block", "island", F.lit(number))
-        islands = islands.withColumn("packings", epoch(F.col("items.length"), F.col("packings"), seed, capacity))
+        # Migration brings a block's islands together; apart again, they evolve side by side, one epoch a task.
+        islands = islands.repartition(min(10_000, n_blocks * ISLANDS), "block", "island").withColumn("packings", epoch(F.col("items.length"), F.col("packings"), seed, capacity))
     best = F.col("packings")[0]
     chosen = islands.groupBy("block").agg(F.min_by(F.struct("items", best.alias("bins")),
                                                    F.struct(F.array_max(best), "island")).alias("of"))
