@@ -22,7 +22,7 @@ from giftmart import DEFAULT_END, DEFAULT_START
 from giftmart.functions.money import sales_sum
 from giftmart.operators.enrich import review_key
 from giftmart.operators.marts import in_date_range, month_text
-from giftmart.operators.reviews import review_millis
+from giftmart.operators.reviews import review_millis, reviews_before
 from giftmart.operators.sales import customer_rfm, is_cancellation, known_customer
 from giftmart.session import cut_lineage
 
@@ -140,8 +140,9 @@ def churn_examples(lines: DataFrame, reviews: DataFrame, cutoff: str = "2011-07-
     """Customers who bought before ``cutoff``, their history then, and whether they churned.
 
     A customer churned when they made no purchase from ``cutoff`` to ``end``.
-    Features use only lines before ``cutoff``.
+    Features use only lines and reviews from before ``cutoff``.
     """
+    known_reviews = reviews_before(reviews, F.lit(cutoff).cast("date"))
     buys = in_date_range(lines, start, end).where(~is_cancellation() & known_customer())
     before = buys.where(F.col("InvoiceDate") < F.lit(cutoff).cast("date"))
     after = (buys.where(F.col("InvoiceDate") >= F.lit(cutoff).cast("date"))
@@ -152,7 +153,7 @@ def churn_examples(lines: DataFrame, reviews: DataFrame, cutoff: str = "2011-07-
         F.countDistinct("InvoiceNo").alias("frequency"),
         F.count(F.lit(1)).alias("n_lines"),
         sales_sum().alias("monetary"))
-    return (history.join(review_behaviour(reviews), "CustomerID", "left")
+    return (history.join(review_behaviour(known_reviews), "CustomerID", "left")
             .join(after, "CustomerID", "left")
             .select("CustomerID", "recency_days", "tenure_days", "frequency", "n_lines",
                     F.coalesce("monetary", F.lit(0.0)).alias("monetary"),
@@ -261,10 +262,12 @@ def forecast_demand(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_S
     report the model's error beside the naive "same as last month" forecast;
     the model is then refitted on all months and applied to the next month.
     """
-    feats = demand_features(monthly_units(lines, start, end),
-                            product_ratings(lines, reviews, start, end)).transform(cut_lineage)
-    known = feats.where(F.col("units").isNotNull())
-    last = known.select(F.max("month")).scalar()
+    monthly = monthly_units(lines, start, end).transform(cut_lineage)
+    last = monthly.select(F.max("month")).scalar()
+    # The held-out month's own sales and reviews must not reach the ratings that predict it.
+    earlier = product_ratings(lines.where(F.col("InvoiceDate") < last), reviews_before(reviews, last), start, end)
+    past = demand_features(monthly, earlier).where(F.col("units").isNotNull()).transform(cut_lineage)
+    feats = demand_features(monthly, product_ratings(lines, reviews, start, end)).transform(cut_lineage)
 
     def pipeline() -> Pipeline:
         return Pipeline(stages=[
@@ -272,12 +275,12 @@ def forecast_demand(lines: DataFrame, reviews: DataFrame, start: str = DEFAULT_S
             RandomForestRegressor(featuresCol="features", labelCol="units", numTrees=40,
                                   maxDepth=6, seed=seed)])
 
-    holdout = pipeline().fit(known.where(F.col("month") < last))
-    tested = holdout.transform(known.where(F.col("month") == last))
+    holdout = pipeline().fit(past.where(F.col("month") < last))
+    tested = holdout.transform(past.where(F.col("month") == last))
     errors = tested.agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("units")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.col("lag1") - F.col("units")) ** 2)).alias("naive_rmse")).first()
-    model = pipeline().fit(known)
+    model = pipeline().fit(feats.where(F.col("units").isNotNull()))
     return (model.transform(feats.where(F.col("units").isNull()))
             .select("StockCode", month_text(F.col("month")).alias("forecast_month"),
                     F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_units"),

@@ -45,3 +45,12 @@ def test_saved_sentiment_model_scores_new_reviews(spark, sf001, tmp_path):
     scored = score_sentiment(model, new).collect()
     assert len(scored) == 2
     assert all(0.0 <= r.p_positive <= 1.0 for r in scored)
+
+
+def test_churn_features_ignore_what_came_after_the_cutoff(spark):
+    from giftmart.operators.models import churn_examples
+    lines = spark.sql("""SELECT '1' InvoiceNo, '7' CustomerID, DATE'2011-06-01' InvoiceDate, 1 Quantity, 2.0D UnitPrice""")
+    reviews = spark.createDataFrame([(7, 1.0, 1_309_000_000_000), (7, 5.0, 1_309_478_400_000), (7, 5.0, None)],
+                                    "user_id long, rating float, timestamp long")
+    row = churn_examples(lines, reviews).first()
+    assert (row.n_reviews, row.avg_rating_given, row.label) == (1, 1.0, 1.0)
