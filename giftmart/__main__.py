@@ -12,13 +12,13 @@ import argparse
 import inspect
 import sys
 
-from giftmart.plans import analytics, enrichment, exchange, incremental, modelling
+from giftmart.plans import analytics, dashboard, enrichment, exchange, incremental, modelling
 from giftmart.session import build_session
 from giftmart.schemas import REVIEWS_TOPIC, TRANSACTIONS_TOPIC
 from giftmart.sources.topics import TopicSource
 from giftmart.streaming import aggregates, compaction, enrich, ingest, reviews, supervisor
 
-MODULES = (enrichment, analytics, exchange, modelling, incremental, ingest, enrich, aggregates, compaction, reviews, supervisor)
+MODULES = (enrichment, analytics, dashboard, exchange, modelling, incremental, ingest, enrich, aggregates, compaction, reviews, supervisor)
 
 
 def jobs() -> dict:
