@@ -38,8 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Uses the checkpoint folder the session already names (``spark.checkpoint.dir``
-    or ``SparkContext.setCheckpointDir``). Only when none is set, as in a local
-    test, a fresh local folder is created and registered as the checkpoint folder.
+    or ``SparkContext.setCheckpointDir``). When none is set, a local session gets a fresh
+    local folder; on a cluster that is an error, as its machines would not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="giftmart-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -32,3 +32,14 @@ def test_product_without_description_gets_its_sales(spark):
     alerts = spark.sql("SELECT cast(null AS string) Description, 2.0D avg_rating")
     sales = spark.sql("SELECT cast(null AS string) Description, 7.5D total_sales")
     assert churn_risk_products(alerts, sales).collect()[0]["total_sales"] == 7.5
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from giftmart.session import shared_dir
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getConf=dict)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(sparkContext=context))
