@@ -63,3 +63,11 @@ def test_empty_tables_keep_their_fixed_rows(spark):
     assert len(report) == 8 and all(r["n_rows"] == 0 for r in report)
     total = quantity_rollup_country_month(spark.createDataFrame([], CLEAN_TRANSACTION)).collect()
     assert [tuple(r) for r in total] == [(2, None, None, None, None)]
+
+
+def test_a_payload_is_decoded_once_for_all_its_fields(spark):
+    messages = spark.range(3).selectExpr("string(id) AS value")
+    for rows, field in ((messages.select(*transaction_fields_from_payload("value")), "InvoiceNo"),
+                        (parse_review_stream(messages), "helpful_vote")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(f"StructField({field},") == 1
