@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from giftmart.llm.caches import ByteCache
-from giftmart.llm.word_ids import pack_ids
+from giftmart.llm.word_ids import byte_symbols, pack_ids
 
 # Letters, digits and white space among the characters whose class is the same in every version of Unicode. A text
 # with any other character is left to the library whole.
@@ -20,16 +20,6 @@ WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SP
                   f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
 
-def byte_symbols() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable bytes stand for themselves, the others follow from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class ByteWordIds(ByteCache):
     """word, with the space before it -> its ids as little-endian unsigned 32-bit integers."""
 

@@ -19,6 +19,18 @@ ID_BYTES = 4
 TAIL = ".,;:!?*$%&#"
 # str.split() takes these for white space; the tokenizer's \s does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# Letters that stay whole when they are lower-cased ("İ" doesn't) and are the same in every version of Unicode.
+LATIN_WORD = re.compile("[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+")
+
+
+def byte_symbols() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others follow from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 class WordIds(ByteCache):
@@ -27,6 +39,7 @@ class WordIds(ByteCache):
     def __init__(self, path: str, max_bytes: int = 30_000_000):
         super().__init__(max_bytes)
         self.tokenizer = Tokenizer.from_file(path)
+        self.symbols = str.maketrans({chr(byte): symbol for symbol, byte in byte_symbols().items()})
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(TAIL)
@@ -37,9 +50,12 @@ class WordIds(ByteCache):
         known = self.recall(word)
         if known is not None:
             return known
-        if word.isascii() and word.isalpha():
-            # A plain word is one unit to the splitter: only lower-casing applies.
-            ids = pack_ids([t.id for t in self.tokenizer.model.tokenize(word.lower())])
+        if LATIN_WORD.fullmatch(word):
+            # A plain word is one unit to the splitter: only lower-casing and writing its bytes as symbols apply.
+            unit = word.lower()
+            if not unit.isascii():
+                unit = unit.encode().decode("latin-1").translate(self.symbols)
+            ids = pack_ids([t.id for t in self.tokenizer.model.tokenize(unit)])
         else:
             ids = self.whole(word)
         self.keep(word, ids)

@@ -14,6 +14,7 @@ from giftmart.llm import packing, piece_codec, token_counts, token_files
 from giftmart.llm.caches import ByteCache
 from giftmart.llm.jobs import PIECE_MODEL, WORD_VOCABULARY, tokenizer
 from giftmart.llm.piece_vocabulary import piece_vocabulary
+from giftmart.llm.word_ids import WordIds, pack_ids
 from tests.llm.samples import documents, texts
 
 
@@ -131,3 +132,11 @@ def test_kept_words_stay_within_their_memory():
     assert cache.recall("word 1") is None
     cache.keep("x" * 20_000, b"")
     assert "x" * 20_000 not in cache
+
+
+def test_latin_words_encode_as_the_library_does_without_its_splitter(monkeypatch):
+    library, encoder = Tokenizer.from_file(tokenizer(WORD_VOCABULARY)), WordIds(tokenizer(WORD_VOCABULARY))
+    words = [w for c in map(chr, range(0x41, 0x250)) if c.isalpha() and c != "İ" for w in (c, f"Éb{c}Cd")]
+    monkeypatch.setattr(encoder, "whole", lambda text: pytest.fail(f"{text} took the long way"))
+    for word in words:
+        assert encoder.encode(word) == pack_ids(library.encode(word, add_special_tokens=False).ids)
