@@ -4,7 +4,9 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from giftmart.operators.reviews import feed_line_fault
 from giftmart.plans import analytics
 
 IMAGE_FIELDS = ("small_image_url", "medium_image_url", "large_image_url", "attachment_type")
@@ -66,3 +68,8 @@ def test_feed_rows_match_python_reader(spark, request, folder):
     assert set(got) == set(lines)
     for line_no, line in lines.items():
         assert got[line_no] == expected(line), line_no
+
+
+def test_a_feed_line_is_trimmed_once_to_find_its_fault(spark):
+    checked = spark.range(3).select(feed_line_fault(F.col("id").cast("string")).alias("reason"))
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
