@@ -197,7 +197,7 @@ def token_bytes(text: Column, vocabulary: str, end_id: int) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, end = word_ids(vocabulary), pack_ids([end_id])
         for batch in small_batches(batches):
-            yield pa.array([encoder.encode(text) + end for text in batch.to_pylist()], pa.binary())
+            yield pa.array([ids + end for ids in encoder.encode_all(batch)], pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 

@@ -167,13 +167,13 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, writer = word_ids(vocabulary), pack_ids([end_id]), None
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"])):
                 if writer is None:
                     store, inner = open_store(folder)
                     store.create_dir(inner, recursive=True)
                     name, first = f"{uuid.uuid4().hex}.ids", doc_id
                     writer = TokenFileWriter(store.open_output_stream(f"{inner}/{name}"))
-                writer.add(doc_id, encoder.encode(text) + end)
+                writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
             total = sum(n for _, n in writer.documents)

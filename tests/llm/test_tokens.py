@@ -6,11 +6,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from giftmart.llm import packing, piece_codec, token_counts, token_files
+from giftmart.llm import packing, piece_codec, token_counts, token_files, word_ids as word_ids_module
 from giftmart.llm.caches import ByteCache
 from giftmart.llm.jobs import PIECE_MODEL, WORD_VOCABULARY, tokenizer
 from giftmart.llm.piece_vocabulary import piece_vocabulary
@@ -140,3 +141,26 @@ def test_latin_words_encode_as_the_library_does_without_its_splitter(monkeypatch
     monkeypatch.setattr(encoder, "whole", lambda text: pytest.fail(f"{text} took the long way"))
     for word in words:
         assert encoder.encode(word) == pack_ids(library.encode(word, add_special_tokens=False).ids)
+
+
+def test_words_used_lately_are_not_encoded_again(monkeypatch):
+    encoder = WordIds(tokenizer(WORD_VOCABULARY), max_bytes=100_000)
+    letters = "abcdefghijklm"
+    words = pa.array([f"{a}{b}{c}." for a in letters for b in letters for c in letters])
+    first = list(encoder.encode_all(words))
+    assert encoder.words.nbytes + encoder.ids.nbytes < 110_000
+    monkeypatch.setattr(encoder, "encode_word", lambda word: pytest.fail(f"{word} was encoded twice"))
+    assert list(encoder.encode_all(words)) == first
+
+
+@pytest.mark.parametrize("max_bytes, portion", [(6_000_000, 1_000_000), (500, 300)])
+def test_texts_encode_as_the_library_does_in_portions(monkeypatch, max_bytes, portion):
+    monkeypatch.setattr(word_ids_module, "PORTION_BYTES", portion)
+    library, encoder = Tokenizer.from_file(tokenizer(WORD_VOCABULARY)), WordIds(tokenizer(WORD_VOCABULARY), max_bytes)
+    rng = random.Random(7)
+    # Made-up texts of white space, control characters, marks and letters that change when lower-cased.
+    parts = ["the", "Éa", "İ", "Σ", "é", "́", "'s", "1", "中", "😀", "<|endoftext|>", *".,;:!?*$%&#_", *"\t\n\r\v\f ",
+             *map(chr, [0x301, 0, 0x1C, 0x1F, 0x85, 0xA0, 0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x202F, 0x205F, 0x3000, 0xFEFF])]
+    made = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000))]
+    for text, ids in zip(made, encoder.encode_all(pa.array(made)), strict=True):
+        assert ids == pack_ids(library.encode(text or "", add_special_tokens=False).ids), text
